@@ -1,0 +1,20 @@
+"""Broadcast a join side only after its size has been counted."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is ever broadcast to every executor.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The count is an action on ``df``; callers use this only for small derived
+    tables (plans, per-report summaries), never for row data. Above the bound
+    Spark plans an ordinary shuffle join instead.
+    """
+    n = df.count()
+    return F.broadcast(df) if n <= max_rows else df
