@@ -21,3 +21,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
         while d.startswith("//"):
             d = d[1:]
     return d.rstrip("/")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` use the folder named by ``spark.checkpoint.dir``."""
+    d = checkpoint_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(d)
+    return d
+
+
+def job_dir(spark: SparkSession, job: str) -> str:
+    """Output folder of a writing job: ``<spark.checkpoint.dir>/sheetwright/<job>``."""
+    return f"{checkpoint_dir(spark)}/sheetwright/{job}"
