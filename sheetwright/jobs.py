@@ -74,7 +74,7 @@ def quarantined_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_export_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = job_dir(spark, "ingest_export_requests")
+    out = job_dir(spark, "ingest_export_requests", base_dir)
     return req.ingest_export_requests(read_table(spark, base_dir, "export_requests"),
                                       read_table(spark, base_dir, "report_catalog"),
                                       f"{out}/requests", f"{out}/quarantine")
@@ -211,35 +211,40 @@ def stack_tabs(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- exports ------------------------------------------------------------------
 
 def export_single_reports(spark: SparkSession, base_dir: str) -> DataFrame:
-    return exports.export_requests(_tables(spark, base_dir), job_dir(spark, "export_single_reports"),
+    return exports.export_requests(_tables(spark, base_dir), job_dir(spark, "export_single_reports", base_dir),
                                    kinds=("single",))
 
 
 def export_sla_packs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return exports.export_requests(_tables(spark, base_dir), job_dir(spark, "export_sla_packs"),
+    return exports.export_requests(_tables(spark, base_dir), job_dir(spark, "export_sla_packs", base_dir),
                                    kinds=("pack",))
 
 
 def export_requested_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
-    return exports.export_requests(_tables(spark, base_dir), job_dir(spark, "export_requested_workbooks"),
+    return exports.export_requests(_tables(spark, base_dir), job_dir(spark, "export_requested_workbooks", base_dir),
                                    include_invalid=True)
 
 
 def orders_year_priority_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
-    return keyed_reports.orders_year_priority_reports(spark, base_dir, job_dir(spark, "orders_year_priority_reports"))
+    return keyed_reports.orders_year_priority_reports(spark, base_dir, job_dir(spark, "orders_year_priority_reports", base_dir))
 
 
 def lineitem_ship_month_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
-    return keyed_reports.lineitem_ship_month_reports(spark, base_dir, job_dir(spark, "lineitem_ship_month_reports"))
+    return keyed_reports.lineitem_ship_month_reports(spark, base_dir, job_dir(spark, "lineitem_ship_month_reports", base_dir))
+
+
+def yearly_order_lineitem_packs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return keyed_reports.yearly_order_lineitem_packs(spark, base_dir,
+                                                     job_dir(spark, "yearly_order_lineitem_packs", base_dir))
 
 
 def document_language_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
-    return keyed_reports.document_language_reports(spark, base_dir, job_dir(spark, "document_language_reports"))
+    return keyed_reports.document_language_reports(spark, base_dir, job_dir(spark, "document_language_reports", base_dir))
 
 
 def customer_segment_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
-    return keyed_reports.customer_segment_reports(spark, base_dir, job_dir(spark, "customer_segment_reports"))
+    return keyed_reports.customer_segment_reports(spark, base_dir, job_dir(spark, "customer_segment_reports", base_dir))

@@ -2,25 +2,41 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
+def _strip_scheme(d: str) -> str:
+    if d.startswith("file:"):
+        d = d[len("file:"):]
+        while d.startswith("//"):
+            d = d[1:]
+    return d.rstrip("/")
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or need a durable scratch table write under it. It must
-    be set by whoever starts the session; this library never invents one.
+    Jobs that cut lineage or write tables and workbooks put them under it. On a
+    cluster whoever starts the session must set it to a folder every executor
+    shares. Only a local-mode session without the setting gets a fresh folder
+    of its own, created once and then remembered by the SparkContext.
     """
     d = spark.sparkContext.getCheckpointDir()
     if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
+        d = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder all executors share")
-    if d.startswith("file:"):
-        d = d[len("file:"):]
-        while d.startswith("//"):
-            d = d[1:]
-    return d.rstrip("/")
+        if not _is_local(spark):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder all executors share")
+        d = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(d)
+    return _strip_scheme(d)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -31,6 +47,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return d
 
 
-def job_dir(spark: SparkSession, job: str) -> str:
-    """Output folder of a writing job: ``<spark.checkpoint.dir>/sheetwright/<job>``."""
-    return f"{checkpoint_dir(spark)}/sheetwright/{job}"
+def job_dir(spark: SparkSession, job: str, base_dir: str | None = None) -> str:
+    """Output folder of a writing job: ``<spark.checkpoint.dir>/sheetwright/<job>[/<input folder name>]``.
+
+    Naming the input folder keeps the outputs of different input sets apart.
+    """
+    root = f"{ensure_checkpoint_dir(spark)}/sheetwright/{job}"
+    if base_dir:
+        root = f"{root}/{os.path.basename(base_dir.rstrip('/'))}"
+    return root
