@@ -8,6 +8,8 @@ all executors share. Every job reads the whole input tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,9 @@ from sheetwright.operators import reports
 from sheetwright.operators import requests as req
 from sheetwright.plans import exports, keyed_reports, planning
 from sheetwright.session import ensure_checkpoint_dir, job_dir
+from sheetwright.sinks.status_table import merge_attempts
 from sheetwright.sources.tables import read_report_rows, read_table
+from sheetwright.streaming import attempt_status as attempt_stream
 
 
 def _rows(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
@@ -107,6 +111,17 @@ def worker_attempt_durations(spark: SparkSession, base_dir: str) -> DataFrame:
     return att.worker_attempt_durations(read_table(spark, base_dir, "export_attempts"))
 
 
+def upsert_export_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    table = f"{job_dir(spark, 'upsert_export_status', base_dir)}/status_table"
+    return merge_attempts(read_table(spark, base_dir, "export_attempts"), table)
+
+
+def stream_attempt_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = job_dir(spark, "stream_attempt_status", base_dir)
+    return attempt_stream.stream_attempt_status(spark, base_dir, f"{out}/status_table", f"{out}/_checkpoint",
+                                                file_glob="export_attempts.parquet")
+
+
 def revision_reexports(spark: SparkSession, base_dir: str) -> DataFrame:
     live = req.live_requests(read_table(spark, base_dir, "export_requests"))
     return att.revision_reexports(live, read_table(spark, base_dir, "export_attempts"))
@@ -220,6 +235,20 @@ def export_sla_packs(spark: SparkSession, base_dir: str) -> DataFrame:
                                    kinds=("pack",))
 
 
+def export_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Status of every live request against the workbooks present in the export folder.
+
+    The folder is the one ``export_requested_workbooks`` writes; when it holds
+    no finished run yet, that export runs first.
+    """
+    out = job_dir(spark, "export_requested_workbooks", base_dir)
+    tables = _tables(spark, base_dir)
+    if not os.path.isdir(os.path.join(out, "_manifest", "manifest")):
+        exports.export_requests(tables, out, include_invalid=True)
+    status, _ = exports.plan_statuses(tables, include_invalid=True)
+    return exports.export_manifest(status, exports.written_files(spark, out))
+
+
 def export_requested_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
     return exports.export_requests(_tables(spark, base_dir), job_dir(spark, "export_requested_workbooks", base_dir),
                                    include_invalid=True)

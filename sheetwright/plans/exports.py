@@ -115,25 +115,24 @@ def _sources(tables: dict[str, DataFrame]) -> dict[str, SheetRows]:
     }
 
 
-def export_requests(tables: dict[str, DataFrame], out_dir: str, today=naming.DEFAULT_TODAY,
-                    kinds: tuple[str, ...] = ("single", "pack"), include_invalid: bool = False,
-                    manifest_path: str | None = None, pack_name: str = naming.DEFAULT_PACK_NAME,
-                    limit: int = cells.MAX_DATA_ROWS) -> DataFrame:
-    """Write one workbook per live valid request of ``kinds``; return the manifest.
-
-    The manifest is written as a Parquet table (``manifest_path``, by default
-    ``out_dir/_manifest``) and returned read back.
+def plan_statuses(tables: dict[str, DataFrame], today=naming.DEFAULT_TODAY,
+                  kinds: tuple[str, ...] = ("single", "pack"), include_invalid: bool = False,
+                  pack_name: str = naming.DEFAULT_PACK_NAME,
+                  limit: int = cells.MAX_DATA_ROWS) -> tuple[DataFrame, DataFrame]:
+    """The status every live request would get before writing, and the laid-out sheets.
+
+    Returns ``(status, sheets)``: one row per live request of ``kinds`` (plus the
+    invalid ones when ``include_invalid``) with ``planned_status``, counts and
+    names; and one row per sheet of a valid request with its layout. Both are
+    checkpointed, since the writers and the manifest read them again.
     """
-    spark = tables["export_requests"].sparkSession
-    manifest_path = manifest_path or os.path.join(out_dir, "_manifest")
     planned = planned_requests(tables, today, pack_name)
     planned = planned.where(F.col("kind").isin(*kinds) | (F.col("reason").isNotNull() & F.lit(include_invalid)))
     planned = planned.checkpoint()
 
     sheets = planned_sheets(planned, tables["report_catalog"])
-    sources = _sources(tables)
     laid = []
-    for name, src in sources.items():
+    for name, src in _sources(tables).items():
         layout = sheet_layouts(src)
         s = sheets.where(F.col("source_table") == name)
         laid.append(attach_layout(s, layout, REPORT_KEY, src.columns).withColumn(
@@ -155,16 +154,17 @@ def export_requests(tables: dict[str, DataFrame], out_dir: str, today=naming.DEF
                     .when(F.col("_big") == 1, F.lit("too_large"))
                     .otherwise(F.lit("ok")))
     ).checkpoint()
+    return status, sheets_laid
 
-    to_write = status.where(F.col("planned_status") == "ok").select("request_id", F.col("safe_name").alias("wb"))
-    parts = []
-    for name, src in sources.items():
-        s = sheets_laid.where(F.col("source_table") == name).join(to_write, "request_id").withColumn(
-            "table_name", F.concat(F.lit("Table"), F.col("tab_no").cast("string"))).withColumn(
-            "is_active", F.col("tab_no") == 1)
-        parts.append((src, s))
-    written = write_workbooks(parts, out_dir, os.path.join(manifest_path, "_written"))
 
+def export_manifest(status: DataFrame, written: DataFrame) -> DataFrame:
+    """One manifest row per request of ``status`` given what the writers reported.
+
+    ``written`` has one row per workbook file the writers handled: ``wb`` (the
+    safe file name), ``status`` (``ok`` or ``write_error``) and ``message``.
+    A request planned ``ok`` whose file the writers did not report is a
+    ``write_error``.
+    """
     w = written.select(F.col("wb").alias("_wb"), F.col("status").alias("_ws"), F.col("message").alias("_wm"))
     m = status.join(w, status["safe_name"] == w["_wb"], "left")
     final_status = F.when(F.col("planned_status") != "ok", F.col("planned_status")).otherwise(
@@ -176,7 +176,7 @@ def export_requests(tables: dict[str, DataFrame], out_dir: str, today=naming.DEF
         .otherwise(F.create_map(*[x for k, v in MESSAGES.items() for x in (F.lit(k), F.lit(v))])[final_status])
     )
     invalid = F.col("reason").isNotNull()
-    manifest = m.select(
+    return m.select(
         "request_id", "kind",
         F.when(invalid, F.lit(None).cast("string")).otherwise(F.col("safe_name")).alias("file_name"),
         F.when(invalid, F.lit(0)).otherwise(F.coalesce("n_sheets", F.lit(0))).cast("int").alias("n_sheets"),
@@ -184,5 +184,49 @@ def export_requests(tables: dict[str, DataFrame], out_dir: str, today=naming.DEF
         F.when(invalid, F.lit(0)).otherwise(F.coalesce("n_truncated", F.lit(0))).cast("long").alias("n_truncated"),
         final_status.alias("status"), message.alias("message"),
     )
-    manifest.write.mode("overwrite").parquet(os.path.join(manifest_path, "manifest"))
+
+
+def sheets_to_write(status: DataFrame, sheets_laid: DataFrame, tables: dict[str, DataFrame],
+                    only: DataFrame | None = None) -> list[tuple[SheetRows, DataFrame]]:
+    """Writer input: per row table, the sheets of requests planned ``ok`` (and in ``only`` if given)."""
+    to_write = status.where(F.col("planned_status") == "ok").select("request_id", F.col("safe_name").alias("wb"))
+    if only is not None:
+        to_write = to_write.join(only.select("request_id"), "request_id", "left_semi")
+    parts = []
+    for name, src in _sources(tables).items():
+        s = sheets_laid.where(F.col("source_table") == name).join(to_write, "request_id").withColumn(
+            "table_name", F.concat(F.lit("Table"), F.col("tab_no").cast("string"))).withColumn(
+            "is_active", F.col("tab_no") == 1)
+        parts.append((src, s))
+    return parts
+
+
+def export_requests(tables: dict[str, DataFrame], out_dir: str, today=naming.DEFAULT_TODAY,
+                    kinds: tuple[str, ...] = ("single", "pack"), include_invalid: bool = False,
+                    manifest_path: str | None = None, pack_name: str = naming.DEFAULT_PACK_NAME,
+                    limit: int = cells.MAX_DATA_ROWS) -> DataFrame:
+    """Write one workbook per live valid request of ``kinds``; return the manifest.
+
+    The manifest is written as a Parquet table (``manifest_path``, by default
+    ``out_dir/_manifest``) and returned read back.
+    """
+    spark = tables["export_requests"].sparkSession
+    manifest_path = manifest_path or os.path.join(out_dir, "_manifest")
+    status, sheets_laid = plan_statuses(tables, today, kinds, include_invalid, pack_name, limit)
+    written = write_workbooks(sheets_to_write(status, sheets_laid, tables), out_dir,
+                              os.path.join(manifest_path, "_written"))
+    export_manifest(status, written).write.mode("overwrite").parquet(os.path.join(manifest_path, "manifest"))
     return spark.read.parquet(os.path.join(manifest_path, "manifest"))
+
+
+def written_files(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The workbooks present in ``out_dir``, as writer reports: wb, status 'ok', message null.
+
+    Only file names are listed (the binary file source reads no content when it
+    is not selected); hidden temporary files are skipped.
+    """
+    if not os.path.isdir(out_dir):
+        return spark.createDataFrame([], "wb string, status string, message string")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(out_dir)
+    return files.select(F.regexp_extract(F.col("path"), "[^/]*$", 0).alias("wb"), F.lit("ok").alias("status"),
+                        F.lit(None).cast("string").alias("message"))
