@@ -17,7 +17,7 @@ from sheetwright.functions import naming
 from sheetwright.operators import attempts as att
 from sheetwright.operators import reports
 from sheetwright.operators import requests as req
-from sheetwright.plans import exports, keyed_reports, planning
+from sheetwright.plans import exports, keyed_reports, planning, verify
 from sheetwright.session import ensure_checkpoint_dir, job_dir
 from sheetwright.sinks.status_table import merge_attempts
 from sheetwright.sources.tables import read_report_rows, read_table
@@ -241,12 +241,35 @@ def export_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     The folder is the one ``export_requested_workbooks`` writes; when it holds
     no finished run yet, that export runs first.
     """
+    tables, out, _ = _exported(spark, base_dir)
+    status, _ = exports.plan_statuses(tables, include_invalid=True)
+    return exports.export_manifest(status, exports.written_files(spark, out))
+
+
+def _exported(spark: SparkSession, base_dir: str) -> tuple[dict[str, DataFrame], str, DataFrame]:
+    """Tables, folder and manifest of the export of all live requests, running it if it has not run."""
     out = job_dir(spark, "export_requested_workbooks", base_dir)
     tables = _tables(spark, base_dir)
-    if not os.path.isdir(os.path.join(out, "_manifest", "manifest")):
+    if not os.path.isdir(verify.manifest_folder(out)):
         exports.export_requests(tables, out, include_invalid=True)
-    status, _ = exports.plan_statuses(tables, include_invalid=True)
-    return exports.export_manifest(status, exports.written_files(spark, out))
+    return tables, out, spark.read.parquet(verify.manifest_folder(out))
+
+
+def verify_written_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Check every workbook the export of all live requests wrote against its source rows and plan."""
+    tables, out, manifest = _exported(spark, base_dir)
+    unlisted = f"{job_dir(spark, 'verify_written_workbooks', base_dir)}/unlisted_files"
+    return verify.verify_written_workbooks(tables, out, manifest, unlisted)
+
+
+def xlsx_workbook_encoding(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Encode every ok workbook of the live requests; report its size and SHA-256 with its counts."""
+    out = job_dir(spark, "xlsx_workbook_encoding", base_dir)
+    m = exports.export_requests(_tables(spark, base_dir), out)
+    written = spark.read.parquet(os.path.join(out, "_manifest", "_written"))
+    return m.where(F.col("status") == "ok").join(written.select("wb", "n_bytes", "sha256"),
+                                                 m["file_name"] == written["wb"]).select(
+        "request_id", "kind", "file_name", "n_sheets", "n_rows", "n_bytes", "sha256")
 
 
 def export_requested_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -21,8 +21,10 @@ timestamp, so the same input gives the same bytes.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
+import re
 import zipfile
 from collections.abc import Iterator
 from xml.sax.saxutils import escape as _xml_escape
@@ -30,7 +32,7 @@ from xml.sax.saxutils import escape as _xml_escape
 import pyarrow as pa
 
 WRITER_OUTPUT_SCHEMA = (
-    "wb string, status string, message string, n_bytes long, n_sheets int, n_rows long"
+    "wb string, status string, message string, n_bytes long, sha256 string, n_sheets int, n_rows long"
 )
 
 _NS_MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -95,8 +97,15 @@ def column_letters(n: int) -> str:
     return out
 
 
+# Attribute values: tab, line feed and CR become character references, since a
+# parser would turn them into spaces; other code points XML 1.0 cannot carry at
+# all become '_'.
+_ATTR_ESCAPES = {'"': "&quot;", "\t": "&#9;", "\n": "&#10;", "\r": "&#13;"}
+_ATTR_ILLEGAL = re.compile("[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]")
+
+
 def _attr(s: str) -> str:
-    return _xml_escape(s, {'"': "&quot;"})
+    return _xml_escape(_ATTR_ILLEGAL.sub("_", s), _ATTR_ESCAPES)
 
 
 def _text(s: str) -> str:
@@ -268,15 +277,19 @@ class _Workbook:
         self.put(f"xl/tables/table{t}.xml",
                  table_xml(t, s["table_name"], s["table_style"], s["headers"], s["n_rows"]))
 
-    def finish(self) -> tuple[str, str | None, int | None]:
+    def finish(self) -> tuple[str, str | None, int | None, str | None]:
         self.end_sheet()
         self.zip.close()
+        digest = hashlib.sha256()
+        with open(self.tmp, "rb") as f:
+            for chunk in iter(lambda: f.read(1 << 20), b""):
+                digest.update(chunk)
         try:
             os.replace(self.tmp, self.final)
         except (IsADirectoryError, PermissionError, NotADirectoryError) as e:
             os.remove(self.tmp)
-            return "write_error", f"{type(e).__name__}: {e}", None
-        return "ok", None, os.path.getsize(self.final)
+            return "write_error", f"{type(e).__name__}: {e}", None, None
+        return "ok", None, os.path.getsize(self.final), digest.hexdigest()
 
     def abandon(self) -> None:
         try:
@@ -300,9 +313,9 @@ def make_writer(out_dir: str, run_id: str, compresslevel: int = 1):
         cur: _Workbook | None = None
 
         def close(wbk: _Workbook) -> None:
-            status, message, n_bytes = wbk.finish()
+            status, message, n_bytes, sha256 = wbk.finish()
             done.append({"wb": wbk.wb, "status": status, "message": message, "n_bytes": n_bytes,
-                         "n_sheets": wbk.n_sheets, "n_rows": wbk.n_rows})
+                         "sha256": sha256, "n_sheets": wbk.n_sheets, "n_rows": wbk.n_rows})
 
         try:
             for batch in batches:
@@ -322,7 +335,7 @@ def make_writer(out_dir: str, run_id: str, compresslevel: int = 1):
                             cur = _Workbook(out_dir, wb, token, compresslevel)
                         except (PermissionError, IsADirectoryError, NotADirectoryError) as e:
                             done.append({"wb": wb, "status": "write_error", "message": f"{type(e).__name__}: {e}",
-                                         "n_bytes": None, "n_sheets": 0, "n_rows": 0})
+                                         "n_bytes": None, "sha256": None, "n_sheets": 0, "n_rows": 0})
                             while i < n and wbs[i] == wb:
                                 i += 1
                             continue
@@ -357,5 +370,5 @@ def make_writer(out_dir: str, run_id: str, compresslevel: int = 1):
 
 _OUT_SCHEMA = pa.schema([
     ("wb", pa.string()), ("status", pa.string()), ("message", pa.string()), ("n_bytes", pa.int64()),
-    ("n_sheets", pa.int32()), ("n_rows", pa.int64()),
+    ("sha256", pa.string()), ("n_sheets", pa.int32()), ("n_rows", pa.int64()),
 ])

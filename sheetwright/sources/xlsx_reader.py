@@ -10,6 +10,7 @@ verifies written files, and in tests.
 from __future__ import annotations
 
 import io
+import json
 import re
 import zipfile
 import xml.etree.ElementTree as ET
@@ -112,3 +113,110 @@ def _read_sheet(zf: zipfile.ZipFile, path: str, styles: list[dict]) -> dict:
         "frozen_rows": int(float(pane.get("ySplit"))) if pane is not None and pane.get("state") == "frozen" else 0,
         "selected": sel.get("activeCell") if sel is not None else None,
     }
+
+
+# ---------------------------------------------------------------------------
+# Streaming read-back on the executors
+# ---------------------------------------------------------------------------
+
+READ_BACK_SCHEMA = (
+    "wb string, tab_no int, rec string, sheet_name string, is_active boolean, row_no int, height double, "
+    "cells array<struct<kind:string,num:double,text:string>>, styles array<string>, meta string"
+)
+
+_BATCH_ROWS = 2048
+
+
+def style_signature(st: dict) -> str:
+    """fill/font_color/bold/valign of a cell style, as one comparable string."""
+    return f"{st['fill'] or ''}/{st['font_color'] or ''}/{int(st['bold'])}/{st['valign'] or ''}"
+
+
+def _iter_sheet(zf: zipfile.ZipFile, path: str, styles: list[dict]):
+    """Yield ('meta', dict) once and ('row', dict) per sheet row, parsing the part as a stream."""
+    widths, frozen, selected, part_id = [], 0, None, None
+    sheet_data = None
+    with zf.open(path) as f:
+        for event, el in ET.iterparse(f, events=("start", "end")):
+            tag = el.tag
+            if event == "start":
+                if tag == _M + "sheetData":
+                    sheet_data = el
+                continue
+            if tag == _M + "row":
+                cells = [_cell_value(c, styles) for c in el.findall("m:c", NS)]
+                yield "row", {
+                    "row_no": int(el.get("r")) - 1,
+                    "height": float(el.get("ht")) if el.get("ht") else None,
+                    "cells": [{"kind": c["kind"], "num": c["num"], "text": c["text"]} for c in cells],
+                    "styles": [style_signature(c["style"]) for c in cells],
+                }
+                if sheet_data is not None:
+                    sheet_data.remove(el)
+            elif tag == _M + "col":
+                widths.append(float(el.get("width")))
+            elif tag == _M + "pane":
+                if el.get("state") == "frozen":
+                    frozen = int(float(el.get("ySplit", "0")))
+            elif tag == _M + "selection":
+                selected = el.get("activeCell")
+            elif tag == _M + "tablePart":
+                part_id = el.get(_R_ID)
+    table = None
+    if part_id is not None:
+        srels = ET.fromstring(zf.read(path.replace("worksheets/", "worksheets/_rels/") + ".rels"))
+        target = {r.get("Id"): r.get("Target") for r in srels}[part_id]
+        t = ET.fromstring(zf.read("xl/" + target.replace("../", "")))
+        info = t.find("m:tableStyleInfo", NS)
+        table = {"name": t.get("name"), "ref": t.get("ref"), "style": info.get("name") if info is not None else None,
+                 "columns": [c.get("name") for c in t.findall("m:tableColumns/m:tableColumn", NS)]}
+    yield "meta", {"widths": widths, "frozen_rows": frozen, "selected": selected, "table": table}
+
+
+def _read_back_file(wb: str, path: str):
+    """Records of one workbook file: a sheet record per sheet and a row record per sheet row."""
+    try:
+        zf = zipfile.ZipFile(path)
+        book = ET.fromstring(zf.read("xl/workbook.xml"))
+        rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
+        styles = _style_kinds(ET.fromstring(zf.read("xl/styles.xml")))
+    except (OSError, KeyError, zipfile.BadZipFile, ET.ParseError) as e:
+        yield {"wb": wb, "rec": "error", "meta": f"{type(e).__name__}: {e}"}
+        return
+    with zf:
+        targets = {r.get("Id"): r.get("Target") for r in rels}
+        view = book.find("m:bookViews/m:workbookView", NS)
+        active = int(view.get("activeTab", "0")) if view is not None else 0
+        for i, s in enumerate(book.find("m:sheets", NS)):
+            tab_no = i + 1
+            for kind, item in _iter_sheet(zf, "xl/" + targets[s.get(_R_ID)], styles):
+                if kind == "row":
+                    yield {"wb": wb, "tab_no": tab_no, "rec": "row", **item}
+                else:
+                    yield {"wb": wb, "tab_no": tab_no, "rec": "sheet", "sheet_name": s.get("name"),
+                           "is_active": i == active, "meta": json.dumps(item)}
+
+
+def read_back(batches):
+    """``mapInArrow`` function: input rows (wb, path); output ``READ_BACK_SCHEMA`` records.
+
+    Each file is parsed as a stream, so memory stays flat however long a sheet is.
+    """
+    import pyarrow as pa
+
+    cell = pa.struct([("kind", pa.string()), ("num", pa.float64()), ("text", pa.string())])
+    schema = pa.schema([
+        ("wb", pa.string()), ("tab_no", pa.int32()), ("rec", pa.string()), ("sheet_name", pa.string()),
+        ("is_active", pa.bool_()), ("row_no", pa.int32()), ("height", pa.float64()), ("cells", pa.list_(cell)),
+        ("styles", pa.list_(pa.string())), ("meta", pa.string()),
+    ])
+    out = []
+    for batch in batches:
+        for wb, path in zip(batch.column("wb").to_pylist(), batch.column("path").to_pylist()):
+            for rec in _read_back_file(wb, path):
+                out.append(rec)
+                if len(out) >= _BATCH_ROWS:
+                    yield pa.RecordBatch.from_pylist(out, schema=schema)
+                    out = []
+    if out:
+        yield pa.RecordBatch.from_pylist(out, schema=schema)
