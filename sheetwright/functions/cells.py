@@ -36,13 +36,6 @@ EPOCH_DATE = "1899-12-30"
 FIRST_EXACT_DATE = "1900-03-01"
 
 _ASTRAL = r"[\x{10000}-\x{10FFFF}]"
-# Code points XML 1.0 cannot carry, plus carriage return, which XML parsers would
-# turn into a line feed.
-_NEEDS_ESCAPE = r"[\x00-\x08\x0B\x0C\x0D\x0E-\x1F\x{FFFE}\x{FFFF}]"
-_ESCAPED_CODE_POINTS = (
-    [i for i in range(0x00, 0x09)] + [0x0B, 0x0C, 0x0D] + list(range(0x0E, 0x20)) + [0xFFFE, 0xFFFF]
-)
-
 INTEGRAL_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
@@ -86,6 +79,31 @@ def significant_digits(c: Column) -> Column:
     return F.length(F.regexp_replace(F.regexp_replace(digits, "^0+", ""), "0+$", ""))
 
 
+def too_many_digits(c: Column, dtype: T.DataType) -> Column:
+    """An integer or decimal needs more than 15 significant digits.
+
+    Values below 10^(15 - scale) in magnitude cannot, so only larger ones pay for
+    the digit count; small integer types and decimals of precision 15 or less
+    never do.
+    """
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType)):
+        return F.lit(False)
+    if isinstance(dtype, T.LongType):
+        bound = 10 ** MAX_SIGNIFICANT_DIGITS
+        small = (c > F.lit(-bound)) & (c < F.lit(bound))
+        return ~small & (significant_digits(c.cast("decimal(20,0)")) > MAX_SIGNIFICANT_DIGITS)
+    if isinstance(dtype, T.DecimalType):
+        if dtype.precision <= MAX_SIGNIFICANT_DIGITS:
+            return F.lit(False)
+        if dtype.scale <= MAX_SIGNIFICANT_DIGITS:
+            bound = F.lit(10 ** (MAX_SIGNIFICANT_DIGITS - dtype.scale)).cast(
+                T.DecimalType(min(38, MAX_SIGNIFICANT_DIGITS - dtype.scale + 1), 0))
+            small = (c > -bound) & (c < bound)
+            return ~small & (significant_digits(c) > MAX_SIGNIFICANT_DIGITS)
+        return significant_digits(c) > MAX_SIGNIFICANT_DIGITS
+    return significant_digits(c) > MAX_SIGNIFICANT_DIGITS
+
+
 def datetime_serial(c: Column) -> Column:
     """Days since 1899-12-30 with the time as a day fraction."""
     ts = c.cast("timestamp_ntz")
@@ -114,7 +132,7 @@ def cell_kind(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, INTEGRAL_TYPES + (T.DecimalType,)):
         return (
             F.when(c.isNull(), "blank")
-            .when(significant_digits(c) > MAX_SIGNIFICANT_DIGITS, "text")
+            .when(too_many_digits(c, dtype), "text")
             .otherwise("number")
         )
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
@@ -141,7 +159,7 @@ def cell_kind(c: Column, dtype: T.DataType) -> Column:
 def lossy_reason(c: Column, dtype: T.DataType) -> Column | None:
     """Why a non-string value must be stored as text, or null; None for types that never are."""
     if isinstance(dtype, INTEGRAL_TYPES + (T.DecimalType,)):
-        return F.when(significant_digits(c) > MAX_SIGNIFICANT_DIGITS, "digits")
+        return F.when(c.isNotNull() & too_many_digits(c, dtype), "digits")
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         return F.when(F.isnan(c) | (F.abs(c) == float("inf")), "not_finite")
     if isinstance(dtype, T.DateType):
@@ -240,27 +258,6 @@ def markup_escape(text: Column) -> Column:
     return F.replace(s, F.lit('"'), F.lit("&quot;"))
 
 
-def code_escape(xml: Column) -> Column:
-    """Spreadsheet escapes over a whole row of cell XML.
-
-    A literal ``_xHHHH_`` is protected by escaping its underscore, then
-    characters XML cannot hold (and CR, which XML would normalise away) become
-    ``_xHHHH_`` escapes that spreadsheets decode. The cell markup itself holds
-    neither, so this runs once per row instead of once per cell; the escape
-    chain is only evaluated for the rare rows that need it.
-    """
-    s = F.regexp_replace(xml, r"_(x[0-9A-Fa-f]{4}_)", "_x005F_$1")
-    escaped = s
-    for cp in _ESCAPED_CODE_POINTS:
-        escaped = F.replace(escaped, F.lit(chr(cp)), F.lit("_x%04X_" % cp))
-    return F.when(s.rlike(_NEEDS_ESCAPE), escaped).otherwise(s)
-
-
-def xml_escape(text: Column) -> Column:
-    """Full escape of one string for an inline-string cell."""
-    return code_escape(markup_escape(text))
-
-
 # Cell style indexes in the workbook's style sheet.
 STYLE_HEADER = 1
 STYLE_TOP = 2
@@ -277,32 +274,74 @@ def _number_text(c: Column, dtype: T.DataType) -> Column:
     return c.cast("double").cast("string")
 
 
+_BLANK_XML = '<c s="%d"/>' % STYLE_TOP
+_TEXT_OPEN = '<c s="%d" t="inlineStr"><is><t xml:space="preserve">' % STYLE_TOP
+_TEXT_CLOSE = "</t></is></c>"
+
+
+def _text_xml(text: Column) -> Column:
+    return F.concat(F.lit(_TEXT_OPEN), markup_escape(text), F.lit(_TEXT_CLOSE))
+
+
+def _value_xml(style: int, value: Column, kind_attr: str = "") -> Column:
+    return F.concat(F.lit('<c s="%d"%s><v>' % (style, kind_attr)), value, F.lit("</v></c>"))
+
+
 def cell_xml(c: Column, dtype: T.DataType) -> Column:
     """One ``<c>`` element in the data-row style, with no cell reference.
 
     Cells are written in column order with blanks included, so positions are
-    implied; the blank cells carry the row's alignment style.
+    implied; the blank cells carry the row's alignment style. Each type tests
+    its own conditions once, in the order of ``cell_kind``, so the cheap common
+    case decides first.
     """
-    kind = cell_kind(c, dtype)
-    blank = F.lit('<c s="%d"/>' % STYLE_TOP)
-    text = F.concat(
-        F.lit('<c s="%d" t="inlineStr"><is><t xml:space="preserve">' % STYLE_TOP),
-        markup_escape(cell_text(c, dtype)),
-        F.lit("</t></is></c>"),
-    )
+    blank = F.lit(_BLANK_XML)
+    if is_string(dtype):
+        return F.when(c.isNull() | (c == ""), blank).otherwise(_text_xml(cut_text(c)))
     if isinstance(dtype, T.BooleanType):
-        value = F.concat(F.lit('<c s="%d" t="b"><v>' % STYLE_TOP), c.cast("int").cast("string"), F.lit("</v></c>"))
-    elif isinstance(dtype, INTEGRAL_TYPES + (T.DecimalType, T.DoubleType, T.FloatType)):
-        value = F.concat(F.lit('<c s="%d"><v>' % STYLE_TOP), _number_text(c, dtype), F.lit("</v></c>"))
-    elif isinstance(dtype, T.DateType):
-        value = F.concat(F.lit('<c s="%d"><v>' % STYLE_DATE), date_serial(c).cast("long").cast("string"), F.lit("</v></c>"))
-    elif is_timestamp(dtype):
-        value = F.concat(F.lit('<c s="%d"><v>' % STYLE_DATETIME), datetime_serial(c).cast("string"), F.lit("</v></c>"))
-    else:
-        value = text
-    return F.when(kind == "blank", blank).when(kind == "text", text).otherwise(value)
+        return F.when(c.isNull(), blank).otherwise(_value_xml(STYLE_TOP, c.cast("int").cast("string"), ' t="b"'))
+    if isinstance(dtype, INTEGRAL_TYPES + (T.DecimalType,)):
+        return (F.when(c.isNull(), blank)
+                .when(too_many_digits(c, dtype), _text_xml(cut_text(c.cast("string"))))
+                .otherwise(_value_xml(STYLE_TOP, _number_text(c, dtype))))
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return (F.when(c.isNull(), blank)
+                .when(F.isnan(c) | (F.abs(c) == float("inf")), _text_xml(c.cast("double").cast("string")))
+                .otherwise(_value_xml(STYLE_TOP, _number_text(c, dtype))))
+    if isinstance(dtype, T.DateType):
+        return (F.when(c.isNull(), blank)
+                .when(c < F.lit(FIRST_EXACT_DATE).cast("date"), _text_xml(F.date_format(c, "yyyy-MM-dd")))
+                .otherwise(_value_xml(STYLE_DATE, date_serial(c).cast("long").cast("string"))))
+    if is_timestamp(dtype):
+        return (F.when(c.isNull(), blank)
+                .when(c < F.lit(FIRST_EXACT_DATE).cast("timestamp_ntz"),
+                      _text_xml(F.date_format(c, "yyyy-MM-dd HH:mm:ss")))
+                .otherwise(_value_xml(STYLE_DATETIME, datetime_serial(c).cast("string"))))
+    return F.when(c.isNull(), blank).otherwise(_text_xml(cut_text(plain_text(c, dtype))))
+
+
+# Text that needs a spreadsheet escape: code points XML 1.0 cannot carry, carriage
+# return (which XML parsers would turn into a line feed), and literal _xHHHH_.
+ESCAPE_NEEDED = r"[\x00-\x08\x0B\x0C\x0D\x0E-\x1F\x{FFFE}\x{FFFF}]|_x[0-9A-Fa-f]{4}_"
 
 
 def row_xml(cols: list[tuple[Column, T.DataType]]) -> Column:
-    """The cells of one data row, concatenated and escaped (without the enclosing ``<row>``)."""
-    return code_escape(F.concat(*[cell_xml(c, t) for c, t in cols]))
+    """The cells of one data row, concatenated (without the enclosing ``<row>``).
+
+    Markup is escaped here; the spreadsheet escape of control characters and
+    literal ``_xHHHH_`` is left to the writer for the rare rows that
+    ``needs_escape`` marks, which keeps this expression small enough to compile.
+    """
+    return F.concat(*[cell_xml(c, t) for c, t in cols])
+
+
+def needs_escape(cols: list[tuple[Column, T.DataType]]) -> Column:
+    """The row's string values hold something the writer must escape.
+
+    Only string values can: the cell markup and the other types' text hold
+    neither control characters nor ``_xHHHH_``. One scan of the raw values decides.
+    """
+    strings = [c for c, t in cols if is_string(t)]
+    if not strings:
+        return F.lit(False)
+    return F.coalesce(F.concat_ws("", *strings).rlike(ESCAPE_NEEDED), F.lit(False))

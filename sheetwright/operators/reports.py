@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sheetwright.functions import cells
+from sheetwright.operators.first_rows import first_in_order
 from sheetwright.operators.numbering import number_rows
 from sheetwright.operators.sizing import broadcast_if_small
 from sheetwright.sources.tables import REPORT_COLUMNS, REPORT_KEY
@@ -131,17 +132,15 @@ def _profile_of(first: Column, df: DataFrame, columns: list[str]) -> list[Column
 
 
 def first_rows(df: DataFrame, source: str) -> DataFrame:
-    """The first row of each report in export order, as struct column ``first``.
+    """The first row of each report in export order, as struct column ``first``, with ``n_rows``.
 
-    ``min`` over struct(row_seq, exported columns...) compares field by field
-    with nulls first, which is exactly the export order, so this is a grouped
-    aggregation rather than a sort of every report.
+    The export order is row_seq, then the exported columns, nulls first; the
+    first row is found without sorting every report (``first_in_order``).
     """
     cols = REPORT_COLUMNS[source]
-    return df.groupBy(*REPORT_KEY).agg(
-        F.min(F.struct(F.col("row_seq"), *[F.col(c) for c in cols])).alias("first"),
-        F.count(F.lit(1)).alias("n_rows"),
-    )
+    sizes = df.groupBy(*REPORT_KEY).agg(F.count(F.lit(1)).alias("n_rows"))
+    first = first_in_order(df, REPORT_KEY, ["row_seq", *cols])
+    return sizes.join(first, REPORT_KEY)
 
 
 def first_row_profile(tables: dict[str, DataFrame]) -> DataFrame:
@@ -202,8 +201,14 @@ def row_styles(tables: dict[str, DataFrame]) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def line_length(df: DataFrame, c: str) -> Column:
-    """Longest line of the text a cell shows."""
+    """Longest line of the text a cell shows.
+
+    Only string values can hold a line feed, so other types take the length of
+    their plain text directly.
+    """
     dtype = _dtypes(df)[c]
+    if not cells.is_string(dtype):
+        return F.coalesce(F.length(cells.plain_text(F.col(c), dtype)), F.lit(0))
     return cells.longest_line(cells.shown_text(F.col(c), dtype))
 
 

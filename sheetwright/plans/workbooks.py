@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from sheetwright.functions import cells
 from sheetwright.operators import reports
+from sheetwright.operators.first_rows import first_in_order
 from sheetwright.operators.sizing import broadcast_if_small
 from sheetwright.sinks import xlsx
 
@@ -56,22 +57,28 @@ class SheetRows:
 
 
 def sheet_layouts(src: SheetRows) -> DataFrame:
-    """One layout record per key: n_rows, widths, last_filled, is_message, n_truncated, n_tall, est_bytes."""
+    """One layout record per key: n_rows, widths, last_filled, is_message, n_truncated, n_tall, est_bytes.
+
+    Counts and widths come from one hash aggregation; the first row in export
+    order comes from ``first_in_order``; the two per-key tables are joined.
+    """
     df = src.rows
     types = src.dtypes()
     order = src.order_columns()
-    first = F.min(F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)])).alias("_first")
     strings = [c for c in src.columns if cells.is_string(types[c])]
     n_trunc = reduce(lambda a, b: a + b, [cells.over_cell_limit(F.col(c)).cast("long") for c in strings]) if strings else F.lit(0)
     text_bytes = reduce(lambda a, b: a + b, [F.coalesce(F.length(F.col(c)), F.lit(0)) for c in strings]) if strings else F.lit(0)
     agg = df.groupBy(*src.key).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.array(*reports.fitted_widths(df, src.columns)).alias("_fit"),
-        first,
         F.sum(F.coalesce(n_trunc, F.lit(0))).alias("n_truncated"),
         F.sum(reports.tall_flag(df, src.columns).cast("long")).alias("n_tall"),
         F.sum(text_bytes + F.lit(48 * len(src.columns))).alias("est_bytes"),
     )
+    first = first_in_order(df, src.key, order, [f"_o{i}" for i in range(len(order))], out="_first")
+    first = first.select(*[F.col(k).alias(f"_fk_{k}") for k in src.key], "_first")
+    agg = agg.join(first, [agg[k].eqNullSafe(first[f"_fk_{k}"]) for k in src.key], "left").drop(
+        *[f"_fk_{k}" for k in src.key])
     # The first row's exported values sit after the leading sort columns.
     offset = len(src.order)
     first_row = F.struct(*[F.col("_first")[f"_o{offset + j}"].alias(c) for j, c in enumerate(src.columns)])
@@ -140,11 +147,13 @@ def _row_records(si: int, src: SheetRows, sheets: DataFrame) -> DataFrame:
     targets = broadcast_if_small(sheets.select(*[F.col(k).alias(f"_t_{k}") for k in src.key], "wb", "tab_no"))
     cond = [src.rows[k].eqNullSafe(targets[f"_t_{k}"]) for k in src.key]
     joined = src.rows.join(targets, cond, "inner")
-    payload = cells.row_xml([(F.col(c), types[c]) for c in src.columns])
+    cols = [(F.col(c), types[c]) for c in src.columns]
+    payload = cells.row_xml(cols)
     tall = reports.tall_flag(src.rows, src.columns)
+    flags = tall.cast("int") + cells.needs_escape(cols).cast("int") * xlsx.FLAG_ESCAPE
     sort_cols = [F.col(c).alias(f"_s{si}_{j}") for j, c in enumerate(src.order_columns())]
     return joined.select("wb", F.col("tab_no").cast("int").alias("tab_no"), F.lit(1).alias("rec"),
-                         tall.cast("int").alias("flags"), payload.alias("payload"), *sort_cols)
+                         flags.alias("flags"), payload.alias("payload"), *sort_cols)
 
 
 def write_workbooks(parts: list[tuple[SheetRows, DataFrame]], out_dir: str, written_path: str,

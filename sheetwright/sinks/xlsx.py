@@ -7,8 +7,9 @@ sorted by (workbook, tab_no, rec, export order):
 * ``tab_no = t, rec = 0``: the sheet record of tab t, JSON with its layout
   (headers, widths, table range, message flag);
 * ``tab_no = t, rec = 1``: one data row of tab t; ``payload`` holds the row's
-  cells as XML, already built and escaped by Spark; ``flags`` bit 0 marks a row
-  capped at 15 points.
+  cells as XML, already built and markup-escaped by Spark; ``flags`` bit 0
+  marks a row capped at 15 points, bit 1 a row whose text needs the
+  spreadsheet escape (``_xHHHH_``), which is applied here.
 
 A workbook's records are contiguous, so the writer keeps one zip open at a
 time and streams each sheet's rows straight into its deflated entry: memory
@@ -86,6 +87,20 @@ STYLES_XML = (
 _MESSAGE_STYLES = ((' s="2"', ' s="3"'), (' s="4"', ' s="6"'), (' s="5"', ' s="7"'))
 
 ROW_HEIGHT_CAP = 15
+FLAG_TALL = 1
+FLAG_ESCAPE = 2
+
+# A literal _xHHHH_ is protected by escaping its underscore; then each code
+# point XML 1.0 cannot carry, and CR (which parsers turn into a line feed),
+# becomes _xHHHH_, which spreadsheet readers decode.
+_PROTECT = re.compile(r"_(x[0-9A-Fa-f]{4}_)")
+_UNSTORABLE = re.compile("[\x00-\x08\x0B\x0C\x0D\x0E-\x1F\uFFFE\uFFFF]")
+
+
+def escape_row(xml: str) -> str:
+    """Apply the spreadsheet escape to the cell XML of one row."""
+    xml = _PROTECT.sub(r"_x005F_\1", xml)
+    return _UNSTORABLE.sub(lambda m: "_x%04X_" % ord(m.group()), xml)
 
 
 def column_letters(n: int) -> str:
@@ -257,7 +272,9 @@ class _Workbook:
             if self.row == 2 and message:
                 for plain, marked in _MESSAGE_STYLES:
                     cells = cells.replace(plain, marked)
-            if f & 1:
+            if f & FLAG_ESCAPE:
+                cells = escape_row(cells)
+            if f & FLAG_TALL:
                 out.append(f'<row r="{self.row}" ht="{ROW_HEIGHT_CAP}" customHeight="1">')
             else:
                 out.append(f'<row r="{self.row}">')

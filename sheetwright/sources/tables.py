@@ -65,9 +65,22 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+
+    A large table arrives in many files and row groups and is left as it is;
+    a table stored as one row group would otherwise put all per-row work
+    before the first shuffle (cell rendering, width fitting) on one core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table of ``base_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name)))
 
 
 def read_report_rows(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
