@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sheetwright.operators.sizing import broadcast_if_small
 
 _FIXED_WIDTH = (
     T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
@@ -44,10 +43,10 @@ def first_in_order(df: DataFrame, key: list[str], order: list[str], names: list[
         return df.groupBy(*key).agg(first)
     lows = df.groupBy(*key).agg(
         F.min(lead).alias("_low"), F.max(F.col(lead).isNull().cast("int")).alias("_has_null"))
-    lows = broadcast_if_small(lows.select(
+    lows = lows.select(
         *[F.col(k).alias(f"_fk_{k}") for k in key],
         F.when(F.col("_has_null") == 1, F.lit(None)).otherwise(F.col("_low")).alias("_lead"),
-    ))
+    )
     cond = [df[k].eqNullSafe(lows[f"_fk_{k}"]) for k in key] + [df[lead].eqNullSafe(lows["_lead"])]
     candidates = df.join(lows, cond, "inner").select(*key, *order)
     return candidates.groupBy(*key).agg(first)

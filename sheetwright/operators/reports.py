@@ -23,7 +23,6 @@ from pyspark.sql import types as T
 from sheetwright.functions import cells
 from sheetwright.operators.first_rows import first_in_order
 from sheetwright.operators.numbering import number_rows
-from sheetwright.operators.sizing import broadcast_if_small
 from sheetwright.sources.tables import REPORT_COLUMNS, REPORT_KEY
 
 SOURCES = list(REPORT_COLUMNS)
@@ -274,7 +273,7 @@ def truncated_cells(tables: dict[str, DataFrame]) -> DataFrame:
     def one(df, source):
         str_cols = _string_columns(df, source)
         over = reduce(lambda a, b: a | b, [cells.over_cell_limit(F.col(c)) for _, c in str_cols])
-        hit = broadcast_if_small(df.where(over).select(*REPORT_KEY).distinct())
+        hit = df.where(over).select(*REPORT_KEY).distinct()
         n = numbered(df.join(hit, REPORT_KEY, "left_semi"), source).where(over)
         exploded = n.select(
             F.lit(source).alias("source"), *REPORT_KEY, "row_no",

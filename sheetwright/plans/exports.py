@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from sheetwright.functions import cells, naming
 from sheetwright.operators import requests as req
 from sheetwright.plans.workbooks import SheetRows, attach_layout, sheet_layouts, write_workbooks
+from sheetwright.session import stage
 from sheetwright.sources.tables import REPORT_COLUMNS, REPORT_KEY, read_table
 
 MANIFEST_COLUMNS = ["request_id", "kind", "file_name", "n_sheets", "n_rows", "n_truncated", "status", "message"]
@@ -124,11 +125,11 @@ def plan_statuses(tables: dict[str, DataFrame], today=naming.DEFAULT_TODAY,
     Returns ``(status, sheets)``: one row per live request of ``kinds`` (plus the
     invalid ones when ``include_invalid``) with ``planned_status``, counts and
     names; and one row per sheet of a valid request with its layout. Both are
-    checkpointed, since the writers and the manifest read them again.
+    staged as tables, since the writers and the manifest read them again.
     """
     planned = planned_requests(tables, today, pack_name)
     planned = planned.where(F.col("kind").isin(*kinds) | (F.col("reason").isNotNull() & F.lit(include_invalid)))
-    planned = planned.checkpoint()
+    planned = stage(planned, "planned_requests")
 
     sheets = planned_sheets(planned, tables["report_catalog"])
     laid = []
@@ -137,7 +138,7 @@ def plan_statuses(tables: dict[str, DataFrame], today=naming.DEFAULT_TODAY,
         s = sheets.where(F.col("source_table") == name)
         laid.append(attach_layout(s, layout, REPORT_KEY, src.columns).withColumn(
             "n_cols", F.lit(len(src.columns))))
-    sheets_laid = reduce(lambda a, b: a.unionByName(b), laid).checkpoint()
+    sheets_laid = stage(reduce(lambda a, b: a.unionByName(b), laid), "sheet_layouts")
 
     per_request = sheets_laid.groupBy("request_id").agg(
         F.count(F.lit(1)).cast("int").alias("n_sheets"),
@@ -153,8 +154,8 @@ def plan_statuses(tables: dict[str, DataFrame], today=naming.DEFAULT_TODAY,
                     .when(F.col("group_size") > 1, F.lit("duplicate_name"))
                     .when(F.col("_big") == 1, F.lit("too_large"))
                     .otherwise(F.lit("ok")))
-    ).checkpoint()
-    return status, sheets_laid
+    )
+    return stage(status, "request_status"), sheets_laid
 
 
 def export_manifest(status: DataFrame, written: DataFrame) -> DataFrame:

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from sheetwright.functions import cells, naming
 from sheetwright.operators import reports
 from sheetwright.operators import requests as req
-from sheetwright.operators.sizing import broadcast_if_small
 from sheetwright.plans.exports import clash_groups, packed_tabs, planned_requests, planned_sheets
 from sheetwright.sinks.xlsx import column_letters
+from sheetwright.session import stage
 from sheetwright.sources.tables import REPORT_COLUMNS, REPORT_KEY
 
 
@@ -114,11 +114,11 @@ def stack_tabs(tables: dict[str, DataFrame], today=naming.DEFAULT_TODAY) -> Data
     first reduced with a semi join on the (small) tab plan.
     """
     planned = planned_requests(tables, today).where((F.col("kind") == "pack") & F.col("reason").isNull())
-    sheets = planned_sheets(planned, tables["report_catalog"]).checkpoint()
+    sheets = stage(planned_sheets(planned, tables["report_catalog"]), "pack_sheets")
     frames = []
     for source, cols in REPORT_COLUMNS.items():
         df = tables[source]
-        targets = broadcast_if_small(sheets.where(F.col("source_table") == source).select(*REPORT_KEY, "tab_no"))
+        targets = sheets.where(F.col("source_table") == source).select(*REPORT_KEY, "tab_no")
         rows = df.join(targets.select(*REPORT_KEY), REPORT_KEY, "left_semi")
         n = reports.numbered(rows, source).join(targets, REPORT_KEY)
         frames.append(n.select("request_id", F.col("tab_no").cast("int"), "report_code", "row_no",

@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 
 from sheetwright.functions import naming
 from sheetwright.operators import reports
-from sheetwright.operators.sizing import broadcast_if_small
 from sheetwright.plans.exports import plan_statuses, written_files
 from sheetwright.plans.workbooks import TABLE_STYLE
 from sheetwright.sinks.xlsx import column_letters
+from sheetwright.session import stage
 from sheetwright.sources.tables import REPORT_COLUMNS, REPORT_KEY
 from sheetwright.sources.xlsx_reader import READ_BACK_SCHEMA, read_back
 
@@ -67,8 +67,7 @@ def _expected_rows(tables: dict[str, DataFrame], plan: DataFrame) -> DataFrame:
     frames = [header]
     for source, cols in REPORT_COLUMNS.items():
         df = tables[source]
-        targets = broadcast_if_small(plan.where(F.col("source_table") == source).select(
-            *REPORT_KEY, "wb", "tab_no", "is_message"))
+        targets = plan.where(F.col("source_table") == source).select(*REPORT_KEY, "wb", "tab_no", "is_message")
         rows = df.join(targets.select(*REPORT_KEY), REPORT_KEY, "left_semi")
         n = reports.numbered(rows, source).join(targets, REPORT_KEY)
         tall = reports.tall_flag(df, cols)
@@ -105,10 +104,10 @@ def verify_written_workbooks(tables: dict[str, DataFrame], out_dir: str, manifes
     cloudpickle.register_pickle_by_value(xlsx_reader)
     spark = manifest.sparkSession
     ok = manifest.where(F.col("status") == "ok").select("request_id", F.col("file_name").alias("wb"))
-    ok = ok.checkpoint()
+    ok = stage(ok, "verified_files")
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     files = ok.select("wb", F.concat(F.lit(out_dir.rstrip("/") + "/"), F.col("wb")).alias("path"))
-    recs = files.repartition(n_parts, "wb").mapInArrow(read_back, READ_BACK_SCHEMA).checkpoint()
+    recs = stage(files.repartition(n_parts, "wb").mapInArrow(read_back, READ_BACK_SCHEMA), "read_back")
 
     _, sheets_laid = plan_statuses(tables, today, include_invalid=True, pack_name=pack_name)
     plan = sheets_laid.join(ok, "request_id").select(

@@ -29,7 +29,6 @@ from pyspark.sql import types as T
 from sheetwright.functions import cells
 from sheetwright.operators import reports
 from sheetwright.operators.first_rows import first_in_order
-from sheetwright.operators.sizing import broadcast_if_small
 from sheetwright.sinks import xlsx
 
 TABLE_STYLE = "TableStyleMedium17"
@@ -144,7 +143,7 @@ def _workbook_records(all_sheets: DataFrame) -> DataFrame:
 
 def _row_records(si: int, src: SheetRows, sheets: DataFrame) -> DataFrame:
     types = src.dtypes()
-    targets = broadcast_if_small(sheets.select(*[F.col(k).alias(f"_t_{k}") for k in src.key], "wb", "tab_no"))
+    targets = sheets.select(*[F.col(k).alias(f"_t_{k}") for k in src.key], "wb", "tab_no")
     cond = [src.rows[k].eqNullSafe(targets[f"_t_{k}"]) for k in src.key]
     joined = src.rows.join(targets, cond, "inner")
     cols = [(F.col(c), types[c]) for c in src.columns]

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _strip_scheme(d: str) -> str:
@@ -56,3 +58,21 @@ def job_dir(spark: SparkSession, job: str, base_dir: str | None = None) -> str:
     if base_dir:
         root = f"{root}/{os.path.basename(base_dir.rstrip('/'))}"
     return root
+
+
+_RUN = uuid.uuid4().hex[:12]
+_SEQ = itertools.count(1)
+
+
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table under the checkpoint folder and read it back.
+
+    This cuts the lineage of a plan that later steps read several times (the
+    request plan, the sheet layouts), so it is computed once and a lost
+    executor re-reads the table instead of recomputing the plan. Unlike an
+    eager ``checkpoint()``, it runs one job, not two.
+    """
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark)}/sheetwright/_staged/{_RUN}/{next(_SEQ):05d}-{label}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
