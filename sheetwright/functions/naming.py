@@ -133,18 +133,25 @@ def unique_sheet_names(tabs: DataFrame, group: list[str], order: str, name: str,
             F.raise_error(F.lit(f"a workbook may hold at most {max_tabs} sheets"))
         ),
     )
-    # Fold over the tabs in order, keeping the final names chosen so far.
-    final = F.aggregate(
-        F.col("_tabs"),
+    named = per_group.select(*group, F.explode(unique_in_order(F.col("_tabs"), max_tabs)).alias("_t"))
+    named = named.select(*group, F.col("_t.o").alias(order), F.col("_t.n").alias(out))
+    return tabs.join(named, on=[*group, order], how="left") if group else tabs.join(named, on=[order], how="left")
+
+
+def unique_in_order(tabs: Column, max_tabs: int = 255) -> Column:
+    """Fold over an ordered ``array<struct<o, n>>`` of legal names, giving each its final unique name.
+
+    Returns ``array<struct<o:int, n:string>>``: a name equal (ignoring case) to
+    an earlier final name gets `` (k)`` with the smallest free k from 2.
+    """
+    return F.aggregate(
+        tabs,
         F.array().cast("array<struct<o:int,n:string>>"),
         lambda acc, t: F.concat(
             acc,
             F.array(F.struct(t["o"].cast("int").alias("o"), _first_free_name(acc, t["n"], max_tabs).alias("n"))),
         ),
     )
-    named = per_group.select(*group, F.explode(final).alias("_t"))
-    named = named.select(*group, F.col("_t.o").alias(order), F.col("_t.n").alias(out))
-    return tabs.join(named, on=[*group, order], how="left") if group else tabs.join(named, on=[order], how="left")
 
 
 def _first_free_name(done: Column, base: Column, max_tabs: int) -> Column:
