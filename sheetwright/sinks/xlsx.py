@@ -22,10 +22,12 @@ timestamp, so the same input gives the same bytes.
 
 from __future__ import annotations
 
+import datetime as _dt
 import hashlib
 import json
 import os
 import re
+import socket
 import zipfile
 from collections.abc import Iterator
 from xml.sax.saxutils import escape as _xml_escape
@@ -33,7 +35,8 @@ from xml.sax.saxutils import escape as _xml_escape
 import pyarrow as pa
 
 WRITER_OUTPUT_SCHEMA = (
-    "wb string, status string, message string, n_bytes long, sha256 string, n_sheets int, n_rows long"
+    "wb string, status string, message string, n_bytes long, sha256 string, n_sheets int, n_rows long, "
+    "worker string, started_at timestamp_ntz, ended_at timestamp_ntz"
 )
 
 _NS_MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -244,6 +247,7 @@ class _Workbook:
         self.row = 0
         self.n_sheets = 0
         self.n_rows = 0
+        self.started_at = _now()
 
     def put(self, name: str, text: str) -> None:
         self.zip.writestr(_entry(name), text.encode("utf-8"))
@@ -318,6 +322,11 @@ class _Workbook:
                 os.remove(self.tmp)
 
 
+def _now() -> _dt.datetime:
+    """Wall-clock time as a naive UTC timestamp, as the attempt log stores it."""
+    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+
+
 def make_writer(out_dir: str, run_id: str, compresslevel: int = 1):
     """The function to pass to ``mapInArrow``; see the module docstring for its input."""
 
@@ -326,13 +335,15 @@ def make_writer(out_dir: str, run_id: str, compresslevel: int = 1):
 
         ctx = TaskContext.get()
         token = f"{run_id}-{ctx.partitionId() if ctx else 0}-{ctx.attemptNumber() if ctx else 0}"
+        host = socket.gethostname()
         done: list[dict] = []
         cur: _Workbook | None = None
 
         def close(wbk: _Workbook) -> None:
             status, message, n_bytes, sha256 = wbk.finish()
             done.append({"wb": wbk.wb, "status": status, "message": message, "n_bytes": n_bytes,
-                         "sha256": sha256, "n_sheets": wbk.n_sheets, "n_rows": wbk.n_rows})
+                         "sha256": sha256, "n_sheets": wbk.n_sheets, "n_rows": wbk.n_rows, "worker": host,
+                         "started_at": wbk.started_at, "ended_at": _now()})
 
         try:
             for batch in batches:
@@ -351,8 +362,10 @@ def make_writer(out_dir: str, run_id: str, compresslevel: int = 1):
                         try:
                             cur = _Workbook(out_dir, wb, token, compresslevel)
                         except (PermissionError, IsADirectoryError, NotADirectoryError) as e:
+                            now = _now()
                             done.append({"wb": wb, "status": "write_error", "message": f"{type(e).__name__}: {e}",
-                                         "n_bytes": None, "sha256": None, "n_sheets": 0, "n_rows": 0})
+                                         "n_bytes": None, "sha256": None, "n_sheets": 0, "n_rows": 0,
+                                         "worker": host, "started_at": now, "ended_at": now})
                             while i < n and wbs[i] == wb:
                                 i += 1
                             continue
@@ -387,5 +400,6 @@ def make_writer(out_dir: str, run_id: str, compresslevel: int = 1):
 
 _OUT_SCHEMA = pa.schema([
     ("wb", pa.string()), ("status", pa.string()), ("message", pa.string()), ("n_bytes", pa.int64()),
-    ("sha256", pa.string()), ("n_sheets", pa.int32()), ("n_rows", pa.int64()),
+    ("sha256", pa.string()), ("n_sheets", pa.int32()), ("n_rows", pa.int64()), ("worker", pa.string()),
+    ("started_at", pa.timestamp("us")), ("ended_at", pa.timestamp("us")),
 ])
