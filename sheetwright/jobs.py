@@ -22,6 +22,7 @@ from sheetwright.session import ensure_checkpoint_dir, job_dir
 from sheetwright.sinks.status_table import merge_attempts
 from sheetwright.sources.tables import read_report_rows, read_table
 from sheetwright.streaming import attempt_status as attempt_stream
+from sheetwright.streaming import export_stream
 
 
 def _rows(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
@@ -122,6 +123,14 @@ def stream_attempt_status(spark: SparkSession, base_dir: str) -> DataFrame:
                                                 file_glob="export_attempts.parquet")
 
 
+def stream_export_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export the request table read as a stream; a second call resumes from the stream's checkpoint."""
+    out = job_dir(spark, "stream_export_requests", base_dir)
+    tables = {n: read_table(spark, base_dir, n) for n in ("report_catalog", "case_rows", "sla_summary_rows")}
+    return export_stream.stream_export_requests(spark, base_dir, tables, f"{out}/workbooks", f"{out}/state",
+                                                f"{out}/_checkpoint", file_glob="export_requests.parquet")
+
+
 def revision_reexports(spark: SparkSession, base_dir: str) -> DataFrame:
     live = req.live_requests(read_table(spark, base_dir, "export_requests"))
     return att.revision_reexports(live, read_table(spark, base_dir, "export_attempts"))

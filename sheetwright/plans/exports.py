@@ -116,25 +116,33 @@ def _sources(tables: dict[str, DataFrame]) -> dict[str, SheetRows]:
     }
 
 
+def report_layouts(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Layout record of every report of each row table (see ``sheet_layouts``)."""
+    return {name: sheet_layouts(src) for name, src in _sources(tables).items()}
+
+
 def plan_statuses(tables: dict[str, DataFrame], today=naming.DEFAULT_TODAY,
                   kinds: tuple[str, ...] = ("single", "pack"), include_invalid: bool = False,
                   pack_name: str = naming.DEFAULT_PACK_NAME,
-                  limit: int = cells.MAX_DATA_ROWS) -> tuple[DataFrame, DataFrame]:
+                  limit: int = cells.MAX_DATA_ROWS,
+                  layouts: dict[str, DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
     """The status every live request would get before writing, and the laid-out sheets.
 
     Returns ``(status, sheets)``: one row per live request of ``kinds`` (plus the
     invalid ones when ``include_invalid``) with ``planned_status``, counts and
     names; and one row per sheet of a valid request with its layout. Both are
     staged as tables, since the writers and the manifest read them again.
+    ``layouts`` may carry report layouts computed earlier (``report_layouts``).
     """
     planned = planned_requests(tables, today, pack_name)
     planned = planned.where(F.col("kind").isin(*kinds) | (F.col("reason").isNotNull() & F.lit(include_invalid)))
     planned = stage(planned, "planned_requests")
 
     sheets = planned_sheets(planned, tables["report_catalog"])
+    layouts = layouts or report_layouts(tables)
     laid = []
     for name, src in _sources(tables).items():
-        layout = sheet_layouts(src)
+        layout = layouts[name]
         s = sheets.where(F.col("source_table") == name)
         laid.append(attach_layout(s, layout, REPORT_KEY, src.columns).withColumn(
             "n_cols", F.lit(len(src.columns))))
