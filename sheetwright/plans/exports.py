@@ -135,7 +135,8 @@ def plan_statuses(tables: dict[str, DataFrame], today=naming.DEFAULT_TODAY,
     ``layouts`` may carry report layouts computed earlier (``report_layouts``).
     """
     planned = planned_requests(tables, today, pack_name)
-    planned = planned.where(F.col("kind").isin(*kinds) | (F.col("reason").isNotNull() & F.lit(include_invalid)))
+    valid = F.col("reason").isNull()
+    planned = planned.where((F.col("kind").isin(*kinds) & valid) | (~valid & F.lit(include_invalid)))
     planned = stage(planned, "planned_requests")
 
     sheets = planned_sheets(planned, tables["report_catalog"])
