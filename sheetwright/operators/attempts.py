@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheetwright.operators.first_rows import first_in_order
+
 STATUS_COLUMNS = [
     "request_id", "n_attempts", "last_attempt_id", "last_attempt_no", "last_status",
     "last_started_at", "last_ended_at", "ever_ok",
@@ -22,21 +24,24 @@ RETRYABLE = ("write_error", "locked")
 
 
 def distinct_attempts(attempts: DataFrame) -> DataFrame:
-    """One row per attempt_id with the status lower-cased."""
-    one = attempts.groupBy("attempt_id").agg(
-        *[F.first(c, ignorenulls=False).alias(c) for c in attempts.columns if c != "attempt_id"]
-    )
-    return one.withColumn("status", F.lower("status"))
+    """One row per attempt_id with the status lower-cased.
+
+    Log rows sharing an attempt_id are copies, so ``distinct`` (a hash
+    aggregation on all columns, partially aggregated map-side) leaves one each.
+    """
+    return attempts.distinct().withColumn("status", F.lower("status"))
 
 
 def status_table(attempts: DataFrame) -> DataFrame:
     """Per request: attempt count, latest attempt and whether any attempt was ok."""
     a = distinct_attempts(attempts)
-    agg = a.groupBy("request_id").agg(
-        F.countDistinct("attempt_id").alias("n_attempts"),
-        F.max(F.struct("attempt_no", "started_at", "attempt_id", "ended_at", "status")).alias("last"),
+    counts = a.groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("n_attempts"),
         F.max((F.col("status") == "ok").cast("int")).alias("_ok"),
     )
+    last = first_in_order(a, ["request_id"], ["attempt_no", "started_at", "attempt_id", "ended_at", "status"],
+                          out="last", largest=True)
+    agg = counts.join(last, "request_id")
     return agg.select(
         "request_id", "n_attempts",
         F.col("last.attempt_id").alias("last_attempt_id"),

@@ -29,24 +29,27 @@ def _hashable(dtype: T.DataType) -> bool:
 
 
 def first_in_order(df: DataFrame, key: list[str], order: list[str], names: list[str] | None = None,
-                   out: str = "first") -> DataFrame:
+                   out: str = "first", largest: bool = False) -> DataFrame:
     """Per distinct ``key``: struct ``out`` of the ``order`` columns of its first row.
 
-    The order is ``order`` ascending with nulls first, column by column; the
-    struct's fields are named ``names`` (default: the column names). Key
-    columns may be null; a null key is a group of its own.
+    The order is ``order`` ascending with nulls first, column by column; with
+    ``largest`` it is the last row of that order instead (``max`` in place of
+    ``min``). The struct's fields are named ``names`` (default: the column
+    names). Key columns may be null; a null key is a group of its own.
     """
     names = names or order
-    first = F.min(F.struct(*[F.col(c).alias(n) for c, n in zip(order, names)])).alias(out)
+    pick = F.max if largest else F.min
+    first = pick(F.struct(*[F.col(c).alias(n) for c, n in zip(order, names)])).alias(out)
     lead = order[0]
     if not _hashable(df.schema[lead].dataType):
         return df.groupBy(*key).agg(first)
-    lows = df.groupBy(*key).agg(
-        F.min(lead).alias("_low"), F.max(F.col(lead).isNull().cast("int")).alias("_has_null"))
-    lows = lows.select(
-        *[F.col(k).alias(f"_fk_{k}") for k in key],
-        F.when(F.col("_has_null") == 1, F.lit(None)).otherwise(F.col("_low")).alias("_lead"),
-    )
+    if largest:
+        # Nulls sort first, so a group's largest lead value is null only when all are.
+        lows = df.groupBy(*key).agg(F.max(lead).alias("_lead"))
+    else:
+        lows = df.groupBy(*key).agg(F.min(lead).alias("_low"), F.max(F.col(lead).isNull().cast("int")).alias("_has_null"))
+        lows = lows.select(*key, F.when(F.col("_has_null") == 1, F.lit(None)).otherwise(F.col("_low")).alias("_lead"))
+    lows = lows.select(*[F.col(k).alias(f"_fk_{k}") for k in key], "_lead")
     cond = [df[k].eqNullSafe(lows[f"_fk_{k}"]) for k in key] + [df[lead].eqNullSafe(lows["_lead"])]
     candidates = df.join(lows, cond, "inner").select(*key, *order)
     return candidates.groupBy(*key).agg(first)

@@ -374,9 +374,9 @@ def largest_reports(tables: dict[str, DataFrame], k: int = 10) -> DataFrame:
     top = sizes.orderBy(*order).limit(k)
     # k rows: a window without partitioning is fine here.
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-    total = sizes.agg(F.sum("n_rows").alias("_total")).withColumn("_one", F.lit(1))
-    return ranked.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one").select(
-        "rank", "source", *REPORT_KEY, "n_rows", (F.col("n_rows") / F.col("_total")).alias("share"))
+    # The total of all rows enters as a scalar subquery: one value, no join.
+    total = sizes.agg(F.sum("n_rows")).scalar()
+    return ranked.select("rank", "source", *REPORT_KEY, "n_rows", (F.col("n_rows") / total).alias("share"))
 
 
 def split_oversize_reports(tables: dict[str, DataFrame], limit: int = cells.MAX_DATA_ROWS) -> DataFrame:

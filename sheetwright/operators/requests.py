@@ -2,9 +2,11 @@
 
 A request id can arrive several times: exact repeats, and revisions with a
 later ``submitted_at``. The live version is the row with the latest
-``submitted_at``, then the latest ``received_at``. It is picked with a grouped
-``max`` over a struct, a hash aggregation with map-side partial aggregation,
-so the result does not depend on file order or on how late rows arrive.
+``submitted_at``, then the latest ``received_at`` (then the other columns, so
+exact repeats and ties resolve the same way every time). It is the largest row
+of that order per request (``first_in_order``): a hash aggregation of the
+latest ``submitted_at`` and a struct maximum over the rows that share it, so
+the result does not depend on file order or on how late rows arrive.
 
 A live request is valid when it is a pack, or a single request whose
 ``report_code`` equals a catalog code exactly (case-sensitive, no trimming).
@@ -16,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheetwright.operators.first_rows import first_in_order
+
 REQUEST_COLUMNS = [
     "request_id", "kind", "report_code", "run_date", "run_date2", "product_category",
     "requested_by", "submitted_at", "received_at",
@@ -25,9 +29,8 @@ REQUEST_COLUMNS = [
 def live_requests(requests: DataFrame) -> DataFrame:
     """One row per request_id: its latest version (exact repeats count once)."""
     others = [c for c in REQUEST_COLUMNS if c not in ("request_id", "submitted_at", "received_at")]
-    latest = requests.groupBy("request_id").agg(
-        F.max(F.struct("submitted_at", "received_at", *others)).alias("v")
-    )
+    latest = first_in_order(requests, ["request_id"], ["submitted_at", "received_at", *others], out="v",
+                            largest=True)
     return latest.select("request_id", *[F.col("v")[c].alias(c) for c in REQUEST_COLUMNS if c != "request_id"])
 
 
