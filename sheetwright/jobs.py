@@ -37,48 +37,58 @@ def _tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
 # --- naming ---------------------------------------------------------------
 
 def period_label(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Period label of every request row, from its optional start and end dates."""
     r = read_table(spark, base_dir, "export_requests")
     return r.select("request_id", "run_date", "run_date2",
                     naming.period_label(F.col("run_date"), F.col("run_date2")).alias("label"))
 
 
 def report_file_name(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Workbook file name of every single-report request row (repeats kept)."""
     return planning.request_file_names(_tables(spark, base_dir), "single")
 
 
 def pack_file_name(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Workbook file name of every pack request row, with the fixed pack name."""
     return planning.request_file_names(_tables(spark, base_dir), "pack")
 
 
 def sheet_name(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sheet name of every single-report request row: the first 31 UTF-16 units of its stem."""
     f = planning.request_file_names(_tables(spark, base_dir), "single")
     return f.select("request_id", "stem", naming.sheet_name(F.col("stem")).alias("sheet_name"))
 
 
 def tab_name(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tab name of every packed catalog report: its first 31 units, underscores shown as spaces."""
     return planning.tab_names(read_table(spark, base_dir, "report_catalog"))
 
 
 def unique_sheet_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pack tab names made legal and unique ignoring case, as the writer stores them."""
     return planning.unique_tab_names(read_table(spark, base_dir, "report_catalog"))
 
 
 def safe_file_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """File name of every live valid request, made safe to write inside the output folder."""
     return planning.safe_file_names(_tables(spark, base_dir))
 
 
 def file_name_clashes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live valid requests whose safe file names are equal ignoring case; none of them is written."""
     return planning.file_name_clashes(_tables(spark, base_dir))
 
 
 # --- requests ---------------------------------------------------------------
 
 def quarantined_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live single requests that cannot be exported, with the reason."""
     return req.quarantined_requests(read_table(spark, base_dir, "export_requests"),
                                     read_table(spark, base_dir, "report_catalog"))
 
 
 def ingest_export_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the clean table of live valid requests and the quarantine table; return the clean one."""
     out = job_dir(spark, "ingest_export_requests", base_dir)
     return req.ingest_export_requests(read_table(spark, base_dir, "export_requests"),
                                       read_table(spark, base_dir, "report_catalog"),
@@ -86,38 +96,46 @@ def ingest_export_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def suspect_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live requests whose period is reversed or lies over a year past submission (not repaired)."""
     return req.suspect_periods(read_table(spark, base_dir, "export_requests"))
 
 
 def retired_report_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live single requests for reports retired before the day they were submitted."""
     return req.retired_report_requests(read_table(spark, base_dir, "export_requests"),
                                        read_table(spark, base_dir, "report_catalog"))
 
 
 def request_arrival_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per submission day: rows, rows arriving over an hour late, and the largest lag."""
     return req.request_arrival_lag(read_table(spark, base_dir, "export_requests"))
 
 
 # --- attempts ---------------------------------------------------------------
 
 def retry_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests whose latest attempt failed in a way a rerun can fix and that never succeeded."""
     return att.retry_candidates(read_table(spark, base_dir, "export_attempts"))
 
 
 def stalled_attempts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Attempts that never finished, and whether a later attempt replaced them."""
     return att.stalled_attempts(read_table(spark, base_dir, "export_attempts"))
 
 
 def worker_attempt_durations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per worker: finished attempts, mean and approximate median and 95th percentile seconds."""
     return att.worker_attempt_durations(read_table(spark, base_dir, "export_attempts"))
 
 
 def upsert_export_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the attempt log into the per-request status table; merging it again changes nothing."""
     table = f"{job_dir(spark, 'upsert_export_status', base_dir)}/status_table"
     return merge_attempts(read_table(spark, base_dir, "export_attempts"), table)
 
 
 def stream_attempt_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keep the per-request status table current from the attempt log read as a stream."""
     out = job_dir(spark, "stream_attempt_status", base_dir)
     return attempt_stream.stream_attempt_status(spark, base_dir, f"{out}/status_table", f"{out}/_checkpoint",
                                                 file_glob="export_attempts.parquet")
@@ -132,6 +150,7 @@ def stream_export_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def revision_reexports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests revised after their last successful export, whose workbook must be made again."""
     live = req.live_requests(read_table(spark, base_dir, "export_requests"))
     return att.revision_reexports(live, read_table(spark, base_dir, "export_attempts"))
 
@@ -139,107 +158,132 @@ def revision_reexports(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- report rows ------------------------------------------------------------
 
 def report_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every report row with its position in export order."""
     return reports.report_rows(_rows(spark, base_dir))
 
 
 def header_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The header row of every report: its exported column names in order."""
     return reports.header_cells(_rows(spark, base_dir))
 
 
 def body_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every report row's cells, typed by the cell rules."""
     return reports.body_cells(_rows(spark, base_dir))
 
 
 def row_styles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fill, font colour, bold flag and alignment of every sheet row, message rows highlighted."""
     return reports.row_styles(_rows(spark, base_dir))
 
 
 def row_heights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every data row, with its height capped at 15 points when its text holds a line feed."""
     return reports.row_heights(_rows(spark, base_dir))
 
 
 def column_widths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fitted width of every report column, before the first-row override."""
     return reports.column_widths(_rows(spark, base_dir))
 
 
 def first_row_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Filled cells of every report's first data row, leaving out the last column."""
     return reports.first_row_profile(_rows(spark, base_dir))
 
 
 def width_override(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Column widths after the probed column of each report is set to 14."""
     return reports.width_override(_rows(spark, base_dir))
 
 
 def message_row_sheets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reports whose first data row is highlighted as a message, with the message."""
     return reports.message_row_sheets(_rows(spark, base_dir))
 
 
 def truncated_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Text cells longer than a cell holds, which the writers cut to 32,767 units."""
     return reports.truncated_cells(_rows(spark, base_dir))
 
 
 def formula_like_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per report column: text cells a spreadsheet would read as a formula or a number."""
     return reports.formula_like_cells(_rows(spark, base_dir))
 
 
 def control_char_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per report column: text cells holding characters the sheet format must escape."""
     return reports.control_char_cells(_rows(spark, base_dir))
 
 
 def lossy_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per report column: non-text values stored as text because a spreadsheet cannot hold them exactly."""
     return reports.lossy_cells(_rows(spark, base_dir))
 
 
 def cell_kind_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per exported column of each row table: how many cells become each kind."""
     return reports.cell_kind_counts(_rows(spark, base_dir))
 
 
 def tall_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per report: rows, and rows capped at 15 points."""
     return reports.tall_row_counts(_rows(spark, base_dir))
 
 
 def largest_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten largest reports and their share of all rows, to plan for skew."""
     return reports.largest_reports(_rows(spark, base_dir))
 
 
 def split_oversize_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chunks of at most 1,048,575 rows for every report too long for one sheet."""
     return reports.split_oversize_reports(_rows(spark, base_dir))
 
 
 # --- plans --------------------------------------------------------------------
 
 def sheet_layout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Layout record of every planned sheet: size, table range, name, style, view and message flag."""
     return planning.sheet_layout(_tables(spark, base_dir))
 
 
 def pack_tab_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tabs of every live pack request in order, with names, table names and row counts."""
     return planning.pack_tab_plan(_tables(spark, base_dir))
 
 
 def oversize_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Planned sheets over the row or column limit, reported too_large and never written."""
     return planning.oversize_reports(_tables(spark, base_dir))
 
 
 def empty_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Planned sheets with no rows, written header-only."""
     return planning.empty_reports(_tables(spark, base_dir))
 
 
 def orphan_report_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reports whose request id appears in no request row."""
     return planning.orphan_report_rows(_tables(spark, base_dir))
 
 
 def stack_tabs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of every live pack's tabs as typed cell arrays, tagged by tab number."""
     return planning.stack_tabs(_tables(spark, base_dir))
 
 
 # --- exports ------------------------------------------------------------------
 
 def export_single_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write one workbook per live single-report request; return its manifest."""
     return exports.export_requests(_tables(spark, base_dir), job_dir(spark, "export_single_reports", base_dir),
                                    kinds=("single",))
 
 
 def export_sla_packs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write one multi-tab pack per live pack request; return its manifest."""
     return exports.export_requests(_tables(spark, base_dir), job_dir(spark, "export_sla_packs", base_dir),
                                    kinds=("pack",))
 
@@ -282,30 +326,36 @@ def xlsx_workbook_encoding(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def export_requested_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write every live request's workbook in one run; return the manifest, invalid requests included."""
     return exports.export_requests(_tables(spark, base_dir), job_dir(spark, "export_requested_workbooks", base_dir),
                                    include_invalid=True)
 
 
 def orders_year_priority_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write one orders workbook per order year and priority; return one row per workbook."""
     ensure_checkpoint_dir(spark)
     return keyed_reports.orders_year_priority_reports(spark, base_dir, job_dir(spark, "orders_year_priority_reports", base_dir))
 
 
 def lineitem_ship_month_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write one line-item workbook per ship month; return one row per workbook."""
     ensure_checkpoint_dir(spark)
     return keyed_reports.lineitem_ship_month_reports(spark, base_dir, job_dir(spark, "lineitem_ship_month_reports", base_dir))
 
 
 def yearly_order_lineitem_packs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write one two-tab pack (orders, line items) per order year; return one row per pack."""
     return keyed_reports.yearly_order_lineitem_packs(spark, base_dir,
                                                      job_dir(spark, "yearly_order_lineitem_packs", base_dir))
 
 
 def document_language_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write one documents workbook per language; return one row per workbook."""
     ensure_checkpoint_dir(spark)
     return keyed_reports.document_language_reports(spark, base_dir, job_dir(spark, "document_language_reports", base_dir))
 
 
 def customer_segment_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write one customer workbook per market segment; return one row per workbook."""
     ensure_checkpoint_dir(spark)
     return keyed_reports.customer_segment_reports(spark, base_dir, job_dir(spark, "customer_segment_reports", base_dir))

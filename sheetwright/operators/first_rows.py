@@ -11,7 +11,7 @@ The result is the same row; only ties on the leading column reach the sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +28,33 @@ def _hashable(dtype: T.DataType) -> bool:
     return isinstance(dtype, _FIXED_WIDTH)
 
 
+def lead_bounds(df: DataFrame, order: list[str], largest: bool = False) -> list[Column] | None:
+    """Aggregates giving each group's leading order value, or None when the lead type cannot be hashed.
+
+    They can ride along in another aggregation over the same key, which saves
+    a pass; ``first_from_bounds`` then takes them as column ``_lead``.
+    """
+    lead = order[0]
+    if not _hashable(df.schema[lead].dataType):
+        return None
+    if largest:
+        # Nulls sort first, so a group's largest lead value is null only when all are.
+        return [F.max(lead).alias("_lead")]
+    return [F.when(F.max(F.col(lead).isNull().cast("int")) == 1, F.lit(None)).otherwise(F.min(lead)).alias("_lead")]
+
+
+def first_from_bounds(df: DataFrame, bounds: DataFrame, key: list[str], order: list[str],
+                      names: list[str] | None = None, out: str = "first", largest: bool = False) -> DataFrame:
+    """The first (or last) row per key among the rows whose lead value equals ``bounds._lead``."""
+    names = names or order
+    pick = F.max if largest else F.min
+    first = pick(F.struct(*[F.col(c).alias(n) for c, n in zip(order, names)])).alias(out)
+    lows = bounds.select(*[F.col(k).alias(f"_fk_{k}") for k in key], "_lead")
+    cond = [df[k].eqNullSafe(lows[f"_fk_{k}"]) for k in key] + [df[order[0]].eqNullSafe(lows["_lead"])]
+    candidates = df.join(lows, cond, "inner").select(*key, *order)
+    return candidates.groupBy(*key).agg(first)
+
+
 def first_in_order(df: DataFrame, key: list[str], order: list[str], names: list[str] | None = None,
                    out: str = "first", largest: bool = False) -> DataFrame:
     """Per distinct ``key``: struct ``out`` of the ``order`` columns of its first row.
@@ -37,19 +64,9 @@ def first_in_order(df: DataFrame, key: list[str], order: list[str], names: list[
     ``min``). The struct's fields are named ``names`` (default: the column
     names). Key columns may be null; a null key is a group of its own.
     """
-    names = names or order
-    pick = F.max if largest else F.min
-    first = pick(F.struct(*[F.col(c).alias(n) for c, n in zip(order, names)])).alias(out)
-    lead = order[0]
-    if not _hashable(df.schema[lead].dataType):
-        return df.groupBy(*key).agg(first)
-    if largest:
-        # Nulls sort first, so a group's largest lead value is null only when all are.
-        lows = df.groupBy(*key).agg(F.max(lead).alias("_lead"))
-    else:
-        lows = df.groupBy(*key).agg(F.min(lead).alias("_low"), F.max(F.col(lead).isNull().cast("int")).alias("_has_null"))
-        lows = lows.select(*key, F.when(F.col("_has_null") == 1, F.lit(None)).otherwise(F.col("_low")).alias("_lead"))
-    lows = lows.select(*[F.col(k).alias(f"_fk_{k}") for k in key], "_lead")
-    cond = [df[k].eqNullSafe(lows[f"_fk_{k}"]) for k in key] + [df[lead].eqNullSafe(lows["_lead"])]
-    candidates = df.join(lows, cond, "inner").select(*key, *order)
-    return candidates.groupBy(*key).agg(first)
+    bounds = lead_bounds(df, order, largest)
+    if bounds is None:
+        names = names or order
+        pick = F.max if largest else F.min
+        return df.groupBy(*key).agg(pick(F.struct(*[F.col(c).alias(n) for c, n in zip(order, names)])).alias(out))
+    return first_from_bounds(df, df.groupBy(*key).agg(*bounds), key, order, names, out, largest)

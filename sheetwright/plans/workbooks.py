@@ -74,6 +74,8 @@ def sheet_layouts(src: SheetRows) -> DataFrame:
         F.sum(reports.tall_flag(df, src.columns).cast("long")).alias("n_tall"),
         F.sum(text_bytes + F.lit(48 * len(src.columns))).alias("est_bytes"),
     )
+    # A separate aggregation of just the key and the leading order column (pruned to those
+    # columns) finds the rows the first-row probe needs.
     first = first_in_order(df, src.key, order, [f"_o{i}" for i in range(len(order))], out="_first")
     first = first.select(*[F.col(k).alias(f"_fk_{k}") for k in src.key], "_first")
     agg = agg.join(first, [agg[k].eqNullSafe(first[f"_fk_{k}"]) for k in src.key], "left").drop(
