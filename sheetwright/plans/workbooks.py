@@ -149,8 +149,9 @@ def _row_records(si: int, src: SheetRows, sheets: DataFrame) -> DataFrame:
     cond = [src.rows[k].eqNullSafe(targets[f"_t_{k}"]) for k in src.key]
     joined = src.rows.join(targets, cond, "inner")
     cols = [(F.col(c), types[c]) for c in src.columns]
-    payload = cells.row_xml(cols)
     tall = reports.tall_flag(src.rows, src.columns)
+    payload = F.concat(F.when(tall, F.lit(xlsx.TALL_ROW_OPEN)).otherwise(F.lit(xlsx.ROW_OPEN)),
+                       cells.row_xml(cols), F.lit("</row>"))
     flags = tall.cast("int") + cells.needs_escape(cols).cast("int") * xlsx.FLAG_ESCAPE
     sort_cols = [F.col(c).alias(f"_s{si}_{j}") for j, c in enumerate(src.order_columns())]
     return joined.select("wb", F.col("tab_no").cast("int").alias("tab_no"), F.lit(1).alias("rec"),

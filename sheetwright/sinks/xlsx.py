@@ -6,8 +6,9 @@ sorted by (workbook, tab_no, rec, export order):
 * ``tab_no = 0, rec = 0``: the workbook record, JSON with the sheet list;
 * ``tab_no = t, rec = 0``: the sheet record of tab t, JSON with its layout
   (headers, widths, table range, message flag);
-* ``tab_no = t, rec = 1``: one data row of tab t; ``payload`` holds the row's
-  cells as XML, already built and markup-escaped by Spark; ``flags`` bit 0
+* ``tab_no = t, rec = 1``: one data row of tab t; ``payload`` holds the whole
+  ``<row>`` element, built and markup-escaped by Spark (rows carry no index:
+  they follow each other, so the writer only concatenates); ``flags`` bit 0
   marks a row capped at 15 points, bit 1 a row whose text needs the
   spreadsheet escape (``_xHHHH_``), which is applied here.
 
@@ -90,6 +91,9 @@ STYLES_XML = (
 _MESSAGE_STYLES = ((' s="2"', ' s="3"'), (' s="4"', ' s="6"'), (' s="5"', ' s="7"'))
 
 ROW_HEIGHT_CAP = 15
+# Opening tags of data rows: default height, or capped at ROW_HEIGHT_CAP points.
+ROW_OPEN = "<row>"
+TALL_ROW_OPEN = f'<row ht="{ROW_HEIGHT_CAP}" customHeight="1">'
 FLAG_TALL = 1
 FLAG_ESCAPE = 2
 
@@ -268,24 +272,19 @@ class _Workbook:
         self.stream.write(sheet_head_xml(sheet).encode("utf-8"))
         self.n_sheets += 1
 
-    def rows(self, flags: list[int], payloads: list[str]) -> None:
-        out = []
-        message = bool(self.sheet.get("is_message"))
-        for f, cells in zip(flags, payloads):
-            self.row += 1
-            if self.row == 2 and message:
-                for plain, marked in _MESSAGE_STYLES:
-                    cells = cells.replace(plain, marked)
-            if f & FLAG_ESCAPE:
-                cells = escape_row(cells)
-            if f & FLAG_TALL:
-                out.append(f'<row r="{self.row}" ht="{ROW_HEIGHT_CAP}" customHeight="1">')
-            else:
-                out.append(f'<row r="{self.row}">')
-            out.append(cells)
-            out.append("</row>")
-        self.n_rows += len(payloads)
-        self.stream.write("".join(out).encode("utf-8"))
+    def rows(self, flags: pa.Array, payloads: pa.Array) -> None:
+        """Append complete ``<row>`` elements; only the message row and flagged rows are touched."""
+        import pyarrow.compute as pc
+
+        texts = payloads.to_pylist()
+        if self.row == 1 and texts and self.sheet.get("is_message"):
+            for plain, marked in _MESSAGE_STYLES:
+                texts[0] = texts[0].replace(plain, marked)
+        for k in pc.indices_nonzero(pc.bit_wise_and(flags, FLAG_ESCAPE)).to_pylist():
+            texts[k] = escape_row(texts[k])
+        self.row += len(texts)
+        self.n_rows += len(texts)
+        self.stream.write("".join(texts).encode("utf-8"))
 
     def end_sheet(self) -> None:
         if self.stream is None:
@@ -327,6 +326,21 @@ def _now() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
 
 
+def _run_starts(batch: pa.RecordBatch) -> list[int]:
+    """Offsets where (workbook, tab, record kind) changes, found with vectorised compares."""
+    import pyarrow.compute as pc
+
+    n = batch.num_rows
+    if n <= 1:
+        return [0] if n else []
+    changed = None
+    for name in ("wb", "tab_no", "rec"):
+        col = batch.column(name)
+        diff = pc.fill_null(pc.not_equal(col.slice(1), col.slice(0, n - 1)), True)
+        changed = diff if changed is None else pc.or_(changed, diff)
+    return [0] + [int(i) + 1 for i in pc.indices_nonzero(changed).to_pylist()]
+
+
 def make_writer(out_dir: str, run_id: str, compresslevel: int = 1):
     """The function to pass to ``mapInArrow``; see the module docstring for its input."""
 
@@ -338,6 +352,7 @@ def make_writer(out_dir: str, run_id: str, compresslevel: int = 1):
         host = socket.gethostname()
         done: list[dict] = []
         cur: _Workbook | None = None
+        skip: str | None = None
 
         def close(wbk: _Workbook) -> None:
             status, message, n_bytes, sha256 = wbk.finish()
@@ -347,41 +362,34 @@ def make_writer(out_dir: str, run_id: str, compresslevel: int = 1):
 
         try:
             for batch in batches:
-                wbs = batch.column("wb").to_pylist()
-                tabs = batch.column("tab_no").to_pylist()
-                recs = batch.column("rec").to_pylist()
-                flags = batch.column("flags").to_pylist()
-                payloads = batch.column("payload").to_pylist()
-                i, n = 0, len(wbs)
-                while i < n:
-                    wb = wbs[i]
+                wb_col, tab_col, rec_col = batch.column("wb"), batch.column("tab_no"), batch.column("rec")
+                starts = _run_starts(batch)
+                for s, e in zip(starts, starts[1:] + [batch.num_rows]):
+                    wb = wb_col[s].as_py()
+                    if skip == wb:
+                        continue
                     if cur is None or cur.wb != wb:
                         if cur is not None:
                             close(cur)
                         cur = None
                         try:
                             cur = _Workbook(out_dir, wb, token, compresslevel)
-                        except (PermissionError, IsADirectoryError, NotADirectoryError) as e:
+                        except (PermissionError, IsADirectoryError, NotADirectoryError) as err:
                             now = _now()
-                            done.append({"wb": wb, "status": "write_error", "message": f"{type(e).__name__}: {e}",
+                            done.append({"wb": wb, "status": "write_error", "message": f"{type(err).__name__}: {err}",
                                          "n_bytes": None, "sha256": None, "n_sheets": 0, "n_rows": 0,
                                          "worker": host, "started_at": now, "ended_at": now})
-                            while i < n and wbs[i] == wb:
-                                i += 1
+                            skip = wb
                             continue
-                    if recs[i] == 0:
-                        meta = json.loads(payloads[i])
-                        if tabs[i] == 0:
-                            cur.start_workbook(meta)
-                        else:
-                            cur.start_sheet(tabs[i], meta)
-                        i += 1
+                    if rec_col[s].as_py() == 0:
+                        tab = tab_col[s].as_py()
+                        for meta in batch.column("payload").slice(s, e - s).to_pylist():
+                            if tab == 0:
+                                cur.start_workbook(json.loads(meta))
+                            else:
+                                cur.start_sheet(tab, json.loads(meta))
                         continue
-                    j = i
-                    while j < n and recs[j] == 1 and wbs[j] == wb and tabs[j] == tabs[i]:
-                        j += 1
-                    cur.rows(flags[i:j], payloads[i:j])
-                    i = j
+                    cur.rows(batch.column("flags").slice(s, e - s), batch.column("payload").slice(s, e - s))
                 if len(done) >= 64:
                     yield pa.RecordBatch.from_pylist(done, schema=_OUT_SCHEMA)
                     done = []

@@ -91,8 +91,10 @@ def _read_sheet(zf: zipfile.ZipFile, path: str, styles: list[dict]) -> dict:
     sel = root.find("m:sheetViews/m:sheetView/m:selection", NS)
     rows = []
     for r in root.find("m:sheetData", NS):
+        # A row without an index follows the previous one.
+        index = int(r.get("r")) if r.get("r") else (rows[-1]["r"] + 1 if rows else 1)
         rows.append({
-            "r": int(r.get("r")),
+            "r": index,
             "height": float(r.get("ht")) if r.get("ht") else None,
             "cells": [_cell_value(c, styles) for c in r.findall("m:c", NS)],
         })
@@ -136,6 +138,7 @@ def _iter_sheet(zf: zipfile.ZipFile, path: str, styles: list[dict]):
     """Yield ('meta', dict) once and ('row', dict) per sheet row, parsing the part as a stream."""
     widths, frozen, selected, part_id = [], 0, None, None
     sheet_data = None
+    last_row = 0
     with zf.open(path) as f:
         for event, el in ET.iterparse(f, events=("start", "end")):
             tag = el.tag
@@ -145,8 +148,10 @@ def _iter_sheet(zf: zipfile.ZipFile, path: str, styles: list[dict]):
                 continue
             if tag == _M + "row":
                 cells = [_cell_value(c, styles) for c in el.findall("m:c", NS)]
+                # A row without an index follows the previous one.
+                last_row = int(el.get("r")) if el.get("r") else last_row + 1
                 yield "row", {
-                    "row_no": int(el.get("r")) - 1,
+                    "row_no": last_row - 1,
                     "height": float(el.get("ht")) if el.get("ht") else None,
                     "cells": [{"kind": c["kind"], "num": c["num"], "text": c["text"]} for c in cells],
                     "styles": [style_signature(c["style"]) for c in cells],

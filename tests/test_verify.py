@@ -18,7 +18,7 @@ def _tamper_first_text(path: str) -> None:
             data = src.read(info.filename)
             if info.filename == "xl/worksheets/sheet1.xml":
                 text = data.decode("utf-8")
-                row = text.index('<row r="2"')
+                row = text.index("<row", text.index("<row") + 1)
                 at = text.index('<t xml:space="preserve">', row) + len('<t xml:space="preserve">')
                 data = (text[:at] + "X" + text[at:]).encode("utf-8")
             dst.writestr(info, data)
