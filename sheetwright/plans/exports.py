@@ -17,7 +17,6 @@ Statuses, in order of precedence:
 
 from __future__ import annotations
 
-import datetime as _dt
 import os
 from functools import reduce
 
