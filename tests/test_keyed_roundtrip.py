@@ -33,3 +33,38 @@ def test_customer_workbooks_round_trip(spark, data_dir):
             assert cells[3]["num"] == src.c_acctbal
             assert cells[4]["text"] == src.c_mktsegment
         assert sheet["table"]["ref"] == f"A1:E{len(want) + 1}"
+
+
+def _cut(text: str, units: int = 32767) -> str:
+    """The longest prefix of whole code points within ``units`` UTF-16 code units."""
+    out, used = [], 0
+    for ch in text:
+        need = 2 if ord(ch) > 0xFFFF else 1
+        if used + need > units:
+            break
+        out.append(ch)
+        used += need
+    return "".join(out)
+
+
+def test_document_workbooks_keep_texts_exactly(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.01")
+    manifest = jobs.document_language_reports(spark, base).collect()
+    out = job_dir(spark, "document_language_reports", base)
+    docs = read_table(spark, base, "documents").collect()
+    assert sum(r.n_rows for r in manifest) == len(docs)
+    for m in manifest:
+        with open(os.path.join(out, m.file_name), "rb") as f:
+            rows = read_workbook(f.read())["sheets"][0]["rows"][1:]
+        want = sorted((d for d in docs if d.lang == m.lang), key=lambda d: d.doc_id)
+        assert len(rows) == len(want)
+        n_cut = 0
+        for row, doc in zip(rows, want):
+            text = row["cells"][1]
+            if doc.text in (None, ""):
+                assert text["kind"] == "blank"
+                continue
+            assert text["text"] == _cut(doc.text)
+            n_cut += _cut(doc.text) != doc.text
+            assert (row["height"] == 15.0) == ("\n" in _cut(doc.text))
+        assert n_cut == m.n_truncated
