@@ -54,3 +54,15 @@ def test_layouts_use_hash_aggregation(spark, data_dir):
     # Counts and widths are hash-aggregated; only the first-row struct minimum over tied rows is sort-based.
     assert any("count(" in b and "max(" in b for b in hashed)
     assert sorted_ and all("count(" not in b and "max(" not in b and "min(struct" in b for b in sorted_)
+
+
+def test_writer_input_is_built_in_the_jvm(spark, data_dir):
+    from sheetwright.plans.workbooks import _row_records
+
+    orders = read_table(spark, os.path.join(data_dir, "sf0.001"), "orders")
+    rows = orders.withColumn("year", F.year("o_orderdate"))
+    src = SheetRows("o", rows, ["year"], orders.columns, ["o_orderkey"])
+    sheets = sheet_layouts(src).select("year", F.lit("w.xlsx").alias("wb"), F.lit(1).alias("tab_no"))
+    plan = _plan(_row_records(0, src, sheets))
+    for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas"):
+        assert python_node not in plan
