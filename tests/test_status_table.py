@@ -54,3 +54,4 @@ def test_stream_restart_gives_same_table(spark, data_dir, scratch):
     _land(log.where(day >= "2024-01-01"), os.path.join(staging, "2"), landing, "b")
     got = stream_attempt_status(spark, landing, table, ckpt, file_glob="*.parquet")
     assert _rows(got) == want
+
