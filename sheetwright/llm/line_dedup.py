@@ -78,6 +78,27 @@ def pair_parity(text: Column) -> Column:
     )
 
 
+#: Letters that ``letter_counts`` counts, common ones of several languages.
+LETTERS = "enratios"
+
+
+def letter_counts(line: Column) -> Column:
+    """How often each of eight letters occurs, modulo 256, packed into one number."""
+    size = F.length(line)
+    counts = (size - F.length(F.replace(line, F.lit(c), F.lit(""))) for c in LETTERS)
+    packed = F.lit(0).cast("bigint")
+    for k, n in enumerate(counts):
+        packed = packed.bitwiseOR(F.shiftleft(n.bitwiseAND(F.lit(255)).cast("bigint"), 8 * k))
+    return packed
+
+
+def letters_allow(a: Column, b: Column, edits: int) -> Column:
+    """Whether two :func:`letter_counts` are close enough: each edit changes at most two counts by one."""
+    byte = lambda x, k: F.shiftright(x, 8 * k).bitwiseAND(F.lit(255))
+    gaps = (F.abs(byte(a, k) - byte(b, k)) for k in range(len(LETTERS)))
+    return sum(F.least(gap, 256 - gap) for gap in gaps) <= 2 * edits
+
+
 def _segment(size: Column, i: int, edits: int) -> tuple[Column, Column]:
     """Start (from 1) and length of segment ``i`` of a line cut into ``edits + 1`` nearly equal ones."""
     cut_at = lambda k: F.floor(size * k / (edits + 1)).cast("int")
@@ -123,12 +144,14 @@ def lines_of(docs: DataFrame, least: int) -> DataFrame:
 def near_lines(lines: DataFrame, distinct: DataFrame, edits: int) -> DataFrame:
     """First places (``first``) of lines that come after another line within ``edits`` edits.
 
-    Lines meet through shared segments, and only lines that met are read again for their
+    Lines meet through shared segments. The join itself drops pairs whose letter counts are too far apart, so the many
+    variants of one line don't leave it as pairs. Only lines that met are read again for their
     text. Every link between different texts is checked; copies of a text count once.
     """
-    index = distinct.select(F.col("h1").alias("a"), F.explode("segments").alias("key"))
-    probes = distinct.select(F.col("h1").alias("b"), F.explode(F.array_distinct("probes")).alias("key"))
-    met = cut(index.join(probes, "key").where("a != b").select("a", "b").distinct())
+    index = distinct.select(F.col("h1").alias("a"), F.explode("segments").alias("key"), F.col("letters").alias("a_"))
+    probes = distinct.select(F.col("h1").alias("b"), F.explode(F.array_distinct("probes")).alias("key"), F.col("letters").alias("b_"))
+    close = (F.col("a") != F.col("b")) & letters_allow(F.col("a_"), F.col("b_"), edits)
+    met = cut(index.join(probes, "key").where(close).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     known = met.select(F.col("a").alias("h1")).union(met.select("b")).distinct()
     texts = (
         lines.join(known, "h1", "left_semi")
@@ -155,6 +178,7 @@ def _first_places(docs: DataFrame, least: int, edits: int) -> DataFrame:
             F.min(F.struct("doc_id", "pos")).alias("first"),
             F.any_value(segment_keys(line, edits)).alias("segments"),
             F.any_value(probe_keys(line, edits)).alias("probes"),
+            F.any_value(letter_counts(line)).alias("letters"),
         )
     )
     kept = distinct.join(near_lines(lines, distinct, edits), "first", "left_anti")

@@ -9,6 +9,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
@@ -23,6 +24,10 @@ SLICE, MEMO = 4_000_000, 400_000
 UNKNOWN_PENALTY = 10.0
 
 
+#: Vocabularies and the words already cut, kept by a Python worker from one task to the next.
+_known: dict[int, tuple[Pieces, dict[str, array]]] = {}
+
+
 class Pieces:
     """The vocabulary of a SentencePiece model and the best way to cut words into its pieces.
 
@@ -53,16 +58,20 @@ class Pieces:
         for value, i in self.bytes.items():
             self.raw[i] = bytes([value])
         self._apart: dict[tuple[str, str], bool] = {}
+        self.name = xxhash.xxh64_intdigest(processor.serialized_model_proto())
 
     def merged(self, word: str) -> list[str]:
         """Merge a word's characters, best piece first and leftmost among equals, until no pair makes a piece."""
-        parts = list(word)
-        while len(parts) > 1:
-            found = [(-self.scores[a + b], k) for k, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores]
-            if not found:
-                break
-            k = min(found)[1]
+        parts, score, none = list(word), self.scores.get, float("-inf")
+        gains = [score(a + b, none) for a, b in zip(parts, parts[1:])]
+        while gains and (best := max(gains)) > none:
+            k = gains.index(best)
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
+            del gains[k]
+            if k:
+                gains[k - 1] = score(parts[k - 1] + parts[k], none)
+            if k < len(gains):
+                gains[k] = score(parts[k] + parts[k + 1], none)
         return parts
 
     def apart(self, left: str, right: str) -> bool:
@@ -154,13 +163,13 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
     pieces = Pieces(model_file)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo: dict[str, array] = {}
+        own, memo = _known.setdefault(pieces.name, (pieces, {}))
         for batch in batches:
             sizes = np.cumsum([len(t.as_buffer()) for t in batch["text"]]) // SLICE
             starts = np.flatnonzero(np.diff(sizes, prepend=-1)).tolist()
             for a, b in zip(starts, [*starts[1:], len(batch)], strict=True):
                 texts = batch["text"][a:b].to_pylist()
-                ids = pieces.encode(texts, memo)
+                ids = own.encode(texts, memo)
                 ends = np.cumsum([0, *map(len, ids)])
                 flat = np.frombuffer(b"".join(ids), np.int32)
                 columns = {
