@@ -19,8 +19,10 @@ from sheetwright.session import ensure_checkpoint_dir
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop toxic documents, as a model learned from the labelled ones tells them."""
-    return toxicity.without_toxic(docs, jobs.toxicity_model(spark, base_dir))
+    """Drop toxic documents, as a model learned from the labelled ones tells them; rows with a null id stay."""
+    rated = jobs.rated_for_toxicity(spark, docs, base_dir).where(F.col("score") >= toxicity.TOXIC)
+    gone = rated.select(F.col("doc_id").alias("_gone")).distinct()
+    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from array import array
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -19,13 +18,13 @@ from sheetwright.llm.common import text_of
 MARK = "▁"
 WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 #: Characters of text whose words a task handles at once, and words it remembers; both bound its memory.
-SLICE, MEMO = 4_000_000, 400_000
+SLICE, MEMO = 4_000_000, 600_000
 #: How far below the worst piece an unknown character scores in a unigram model.
 UNKNOWN_PENALTY = 10.0
 
 
 #: Vocabularies and the words already cut, kept by a Python worker from one task to the next.
-_known: dict[int, tuple[Pieces, dict[str, array]]] = {}
+_known: dict[int, tuple[Pieces, dict[str, bytes]]] = {}
 
 
 class Pieces:
@@ -54,6 +53,7 @@ class Pieces:
             raise ValueError("pieces that span words are not supported")
         self.begins = {p[:n] for p in self.ids for n in range(1, len(p) + 1)}
         self.floor = min(self.scores.values(), default=0.0) - UNKNOWN_PENALTY
+        self.packed = {p: i.to_bytes(4, "little") for p, i in self.ids.items()}
         self.raw = [p.piece.replace(MARK, " ").encode() if p.type == kinds.NORMAL else b"" for p in spec.pieces]
         for value, i in self.bytes.items():
             self.raw[i] = bytes([value])
@@ -127,24 +127,24 @@ class Pieces:
                 end -= len(last[end])
             yield word, pieces[::-1]
 
-    def piece_ids(self, piece: str) -> list[int]:
-        """The id of a piece; for an unknown character those of its bytes, or the unknown id."""
-        if (known := self.ids.get(piece)) is not None:
-            return [known]
-        return [self.bytes[b] for b in piece.encode()] if self.bytes else [self.unknown]
+    def unknown_ids(self, piece: str) -> bytes:
+        """The ids of a character that is no piece: those of its bytes, or the unknown id."""
+        ids = [self.bytes[b] for b in piece.encode()] if self.bytes else [self.unknown]
+        return b"".join(i.to_bytes(4, "little") for i in ids)
 
     def words(self, text: str) -> list[str]:
         """The text cut before each run of marks that stand for spaces."""
         return WORD.findall(self.prefix + text.replace(" ", MARK)) if text else []
 
-    def encode(self, texts: list[str], memo: dict[str, array]) -> list[array]:
-        """Ids of each text. ``memo`` holds the ids of known words and gains those of new ones."""
+    def encode(self, texts: list[str], memo: dict[str, bytes]) -> list[bytes]:
+        """Ids of each text, four bytes each. ``memo`` holds the ids of known words and gains those of new ones."""
         split = [self.words(t) for t in texts]
         if len(memo) > MEMO:
             memo.clear()
+        packed = self.packed
         for word, pieces in self.cuts(sorted(set(chain.from_iterable(split)).difference(memo))):
-            memo[word] = array("i", [i for p in pieces for i in self.piece_ids(p)])
-        return [array("i", chain.from_iterable(map(memo.__getitem__, words))) for words in split]
+            memo[word] = b"".join([packed[p] if p in packed else self.unknown_ids(p) for p in pieces])
+        return [b"".join(map(memo.__getitem__, words)) for words in split]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of the ids, without the space that encoding puts in front."""
@@ -169,14 +169,15 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
             starts = np.flatnonzero(np.diff(sizes, prepend=-1)).tolist()
             for a, b in zip(starts, [*starts[1:], len(batch)], strict=True):
                 texts = batch["text"][a:b].to_pylist()
-                ids = own.encode(texts, memo)
-                ends = np.cumsum([0, *map(len, ids)])
-                flat = np.frombuffer(b"".join(ids), np.int32)
+                packed = own.encode(texts, memo)
+                ends = np.cumsum([0, *map(len, packed)]) // 4
+                flat = np.frombuffer(b"".join(packed), "<i4")
+                same = [own.decode(np.frombuffer(i, "<i4").tolist()) == t for i, t in zip(packed, texts, strict=True)]
                 columns = {
                     "doc_id": batch["doc_id"][a:b],
                     "n_tokens": pa.array(np.diff(ends)),
                     "token_ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)),
-                    "restored": pa.array([pieces.decode(i) == t for i, t in zip(ids, texts, strict=True)], pa.bool_()),
+                    "restored": pa.array(same, pa.bool_()),
                 }
                 yield pa.RecordBatch.from_pydict(columns)
 

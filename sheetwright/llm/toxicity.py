@@ -6,7 +6,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,17 +26,15 @@ PASSAGES = "array<struct<start:int,end:int,score:double>>"
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log-odds of telling words and stems, and the constants that calibrate run scores.
+    """Log-odds of telling words and stems, and how fast high run scores get rare by chance.
 
-    ``drift`` is what every word costs, so that runs of neutral words lose.
-    By chance, a text of n words holds about ``scale * n * exp(-decay * s)`` runs
-    that score ``s`` or more.
+    ``drift`` is what every word costs, so that runs of neutral words lose. By chance, the number of runs
+    that score ``s`` or more falls as ``exp(-decay * s)``.
     """
 
     weights: dict[str, float]
     drift: float
     decay: float = 1.0
-    scale: float = 1.0
 
     def weight(self, word: str) -> float:
         """The log-odds of a word: its own, else those of its longest known stem, else 0."""
@@ -134,8 +132,7 @@ def train(
     weights = {r["term"]: r["odds"] for r in found}
     drift = 1.0
     background = [((r["other"] + 0.5) / other, r["odds"]) for r in found if "*" not in r["term"]]
-    model = ToxicityModel(weights, drift, decay(background, drift))
-    return replace(model, scale=_fit_scale(labelled, model))
+    return ToxicityModel(weights, drift, decay(background, drift))
 
 
 def decay(background: list[tuple[float, float]], drift: float) -> float:
@@ -158,19 +155,15 @@ def decay(background: list[tuple[float, float]], drift: float) -> float:
     return high
 
 
-def _fit_scale(labelled: DataFrame, model: ToxicityModel) -> float:
-    """Set the scale so that ``TOXIC`` falls where labelled texts are told apart best.
+def fit_scale(found: DataFrame, labels: DataFrame) -> float:
+    """Calibrate: how many runs of evidence 0 or more a text holds by chance.
 
-    Only a histogram of the run scores leaves the executors.
+    ``found`` is a result of :func:`find_passages`, ``labels`` has ``doc_id`` and a 0/1 ``toxic``. ``TOXIC`` is set
+    where labelled texts are told apart best; only a histogram of their evidence leaves the executors.
     """
     step = 0.25
-    found = find_passages(labelled, model, key="toxic")
-    bins = (
-        found.where("evidence is not null")
-        .groupBy("toxic", F.floor(F.col("evidence") / step).cast("int").alias("bin"))
-        .count()
-        .collect()
-    )
+    known = found.where("evidence is not null").join(labels.where("toxic in (0, 1)").select("doc_id", "toxic"), "doc_id")
+    bins = known.groupBy("toxic", F.floor(F.col("evidence") / step).cast("int").alias("bin")).count().collect()
     toxic, other = ({r["bin"]: r["count"] for r in bins if r["toxic"] == k} for k in (1, 0))
     if not toxic:
         return 1.0
@@ -181,51 +174,54 @@ def _fit_scale(labelled: DataFrame, model: ToxicityModel) -> float:
     return -math.log(TOXIC) * math.exp(step * best[len(best) // 3])
 
 
-def find_passages(docs: DataFrame, model: ToxicityModel, key: str = "doc_id") -> DataFrame:
-    """Find all significant toxic passages of every text and score the text from 0 to 1.
+def find_passages(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Find all maximal runs of toxic words in every whole text.
 
-    Returns ``key``, ``n_words``, ``passages`` (start and end in code points,
-    and the run's score), ``evidence`` (null without a telling word) and ``score``: the chance that
-    a text of this length with ordinary words would hold no such run. One row per input row;
-    null and empty texts score 0, repeated rows give repeated rows, and other columns are ignored.
+    Returns ``doc_id``, ``n_words``, ``passages`` (start and end in code points, and how far the run stands out from what
+    a text of this length holds by chance) and ``evidence``, all runs taken together; it is null without a run. One row per
+    input row. Null and empty texts have no run, repeated rows give repeated rows, and other columns are ignored.
     """
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo: dict[str, float] = {}
         for batch in batches:
-            yield batch_of((key, batch[key]), [_score(t.as_py(), model, memo) for t in batch["text"]], types)
+            yield batch_of(("doc_id", batch["doc_id"]), [_runs(t.as_py(), model, memo) for t in batch["text"]], types)
 
     run = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])
-    types = {"n_words": pa.int64(), "passages": pa.list_(run), "evidence": pa.float64(), "score": pa.float64()}
-    own = docs.select(F.col(key).cast("bigint").alias(key), text_of().alias("text"))
-    return own.mapInArrow(scored, f"{key} bigint, n_words bigint, passages {PASSAGES}, evidence double, score double")
+    types = {"n_words": pa.int64(), "passages": pa.list_(run), "evidence": pa.float64()}
+    own = docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text"))
+    return own.mapInArrow(scored, f"doc_id bigint, n_words bigint, passages {PASSAGES}, evidence double")
 
 
-def _score(text: str, model: ToxicityModel, memo: dict[str, float]) -> tuple[int, list[dict], float | None, float]:
+def _runs(text: str, model: ToxicityModel, memo: dict[str, float]) -> tuple[int, list[dict], float | None]:
     words = WORD.findall(text.lower())
     if len(memo) > MEMO:
         memo.clear()
     for w in set(words).difference(memo):
         memo[w] = model.weight(w)
-    hits = [(i, weight) for i, w in enumerate(words) if (weight := memo[w])]
-    runs = maximal_runs(hits, model.drift)
+    runs = maximal_runs([(i, weight) for i, w in enumerate(words) if (weight := memo[w])], model.drift)
     if not runs:
-        return len(words), [], None, 0.0
-    top = max(s for *_, s in runs)
-    evidence = model.decay * top + math.log(sum(math.exp(model.decay * (s - top)) for *_, s in runs)) - math.log(len(words))
-    chance = lambda x: math.exp(-min(700.0, model.scale * math.exp(-max(-600.0, min(600.0, x)))))
+        return len(words), [], None
+    scores = [model.decay * s - math.log(len(words)) for *_, s in runs]
+    top = max(scores)
     places = [m.span() for m in WORD.finditer(text)]
     if len(places) != len(words):  # lower-casing can add marks that split a word
         places = [m.span() for m in WORD.finditer(text.lower())]
     passages = [
-        {"start": places[a][0], "end": places[b - 1][1], "score": s}
-        for a, b, s in runs
-        if chance(model.decay * s - math.log(len(words))) >= TOXIC
+        {"start": places[a][0], "end": places[b - 1][1], "score": s} for (a, b, _), s in zip(runs, scores, strict=True)
     ]
-    return len(words), passages, evidence, chance(evidence)
+    return len(words), passages, top + math.log(sum(math.exp(s - top) for s in scores))
+
 
+def rate(found: DataFrame, scale: float) -> DataFrame:
+    """``doc_id``, ``score`` and significant ``passages`` of each row of :func:`find_passages`.
 
-def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Drop the documents that score ``TOXIC`` or more, by id; rows with a null id are kept."""
-    gone = find_passages(docs, model).where(F.col("score") >= TOXIC).select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    The score, from 0 to 1, is the chance that a text of this length with ordinary words holds no such
+    runs, by the extreme-value law with the ``scale`` of :func:`fit_scale`. A passage is significant if it reaches ``TOXIC`` alone.
+    """
+    chance = lambda x: F.exp(-F.lit(scale) * F.exp(-F.greatest(F.least(x, F.lit(600.0)), F.lit(-600.0))))
+    return found.select(
+        "doc_id",
+        F.when(F.col("evidence").isNull(), 0.0).otherwise(chance(F.col("evidence"))).alias("score"),
+        F.filter("passages", lambda p: chance(p["score"]) >= TOXIC).alias("passages"),
+    )
