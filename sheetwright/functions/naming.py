@@ -112,33 +112,26 @@ def clash_key(name: Column) -> Column:
 
 
 def unique_sheet_names(tabs: DataFrame, group: list[str], order: str, name: str,
-                       out: str = "sheet_name", max_tabs: int = 255) -> DataFrame:
+                       out: str = "sheet_name") -> DataFrame:
     """Make the tab names of each group legal and unique ignoring case.
 
     Going in ``order``, a name equal (ignoring case) to an earlier tab's final
     name gets `` (k)`` with the smallest k from 2 that makes it unique, the base
     cut so the whole name fits in 31 UTF-16 code units.
 
-    The tabs of a group are collected into one array, so a group must be small:
-    a workbook holds at most ``max_tabs`` sheets here, which is checked. The
-    renaming itself is a fold over that bounded array, all in Spark SQL.
+    The tabs of a group, those of one workbook, are collected into one array.
+    The renaming itself is a fold over that array, all in Spark SQL.
     """
     legal = tabs.withColumn("_legal", legal_sheet_name(F.col(name)))
     per_group = legal.groupBy(*group).agg(
         F.sort_array(F.collect_list(F.struct(F.col(order).alias("o"), F.col("_legal").alias("n")))).alias("_tabs")
     )
-    per_group = per_group.withColumn(
-        "_tabs",
-        F.when(F.size("_tabs") <= max_tabs, F.col("_tabs")).otherwise(
-            F.raise_error(F.lit(f"a workbook may hold at most {max_tabs} sheets"))
-        ),
-    )
-    named = per_group.select(*group, F.explode(unique_in_order(F.col("_tabs"), max_tabs)).alias("_t"))
+    named = per_group.select(*group, F.explode(unique_in_order(F.col("_tabs"))).alias("_t"))
     named = named.select(*group, F.col("_t.o").alias(order), F.col("_t.n").alias(out))
     return tabs.join(named, on=[*group, order], how="left") if group else tabs.join(named, on=[order], how="left")
 
 
-def unique_in_order(tabs: Column, max_tabs: int = 255) -> Column:
+def unique_in_order(tabs: Column) -> Column:
     """Fold over an ordered ``array<struct<o, n>>`` of legal names, giving each its final unique name.
 
     Returns ``array<struct<o:int, n:string>>``: a name equal (ignoring case) to
@@ -149,15 +142,15 @@ def unique_in_order(tabs: Column, max_tabs: int = 255) -> Column:
         F.array().cast("array<struct<o:int,n:string>>"),
         lambda acc, t: F.concat(
             acc,
-            F.array(F.struct(t["o"].cast("int").alias("o"), _first_free_name(acc, t["n"], max_tabs).alias("n"))),
+            F.array(F.struct(t["o"].cast("int").alias("o"), _first_free_name(acc, t["n"]).alias("n"))),
         ),
     )
 
 
-def _first_free_name(done: Column, base: Column, max_tabs: int) -> Column:
+def _first_free_name(done: Column, base: Column) -> Column:
     taken = F.transform(done, lambda d: F.lower(d["n"]))
     candidates = F.transform(
-        F.sequence(F.lit(1), F.lit(max_tabs + 1)),
+        F.sequence(F.lit(1), F.size(done) + 1),
         lambda k: F.when(k == 1, base).otherwise(
             F.concat(
                 utf16_prefix(base, SHEET_NAME_UNITS - (F.length(F.concat(F.lit(" ("), k.cast("string"), F.lit(")"))))),

@@ -303,7 +303,7 @@ def _exported(spark: SparkSession, base_dir: str) -> tuple[dict[str, DataFrame],
     """Tables, folder and manifest of the export of all live requests, running it if it has not run."""
     out = job_dir(spark, "export_requested_workbooks", base_dir)
     tables = _tables(spark, base_dir)
-    if not os.path.isdir(verify.manifest_folder(out)):
+    if not os.path.exists(os.path.join(verify.manifest_folder(out), "_SUCCESS")):
         exports.export_requests(tables, out, include_invalid=True)
     return tables, out, spark.read.parquet(verify.manifest_folder(out))
 

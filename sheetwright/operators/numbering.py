@@ -4,7 +4,8 @@ A plain ``row_number()`` over ``Window.partitionBy(report)`` sends each report
 to a single task, so one report holding a third of all rows would be sorted by
 one core. Instead the rows are range-partitioned on (report key, export order):
 a large report is spread over many consecutive partitions. Each row gets its
-position in its partition from ``monotonically_increasing_id``; a small table
+position in its partition from ``monotonically_increasing_id``, and the split is
+written as a table, so that every later use sees the same partitions; a small table
 with one row per (report, partition) gives the row count of the report in
 earlier partitions, and row_no = position - first position of the report in
 this partition + rows before + 1.
@@ -19,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sheetwright.session import stage
+
 
 def _num_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -42,8 +45,11 @@ def number_rows(
     # An explicit partition count keeps the partition ids stable: adaptive
     # execution does not coalesce a repartition with a fixed number.
     ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
-    ranged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_pos", F.monotonically_increasing_id()
+    # Range bounds come from sampling and differ from run to run, so the split is written
+    # once, and both uses below read the same one.
+    ranged = stage(
+        ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id()),
+        "numbered_rows",
     )
     stats = ranged.groupBy(*key, "_pid").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")

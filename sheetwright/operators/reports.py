@@ -294,7 +294,7 @@ def formula_like_cells(tables: dict[str, DataFrame]) -> DataFrame:
         for i, c in _string_columns(df, source):
             v = F.col(c)
             looks = (F.when((F.length(v) >= 2) & F.substring(v, 1, 1).isin("=", "+", "-", "@"), "formula")
-                     .when(v.rlike("^0[0-9]+$"), "leading_zero"))
+                     .when(v.rlike(r"^0[0-9]+\z"), "leading_zero"))
             parts.append(F.struct(F.lit(i).alias("col_no"), looks.alias("looks_like")))
         x = df.select(*REPORT_KEY, F.explode(F.array(*parts)).alias("x")).where(F.col("x.looks_like").isNotNull())
         return x.groupBy(*REPORT_KEY, F.col("x.col_no").alias("col_no"), F.col("x.looks_like").alias("looks_like")).agg(

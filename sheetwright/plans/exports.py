@@ -79,19 +79,14 @@ def planned_sheets(planned: DataFrame, catalog: DataFrame) -> DataFrame:
     return singles.unionByName(packs)
 
 
-MAX_PACK_TABS = 255
-
-
 def _expand_packs(pack_requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """Give every pack request the pack's tabs.
 
     The tabs come from the report catalog, a small definitions table; they are
-    read once (at most ``MAX_PACK_TABS``, checked) and attached to each pack
+    read once and attached to each pack
     request as a literal array that is exploded, so no join is needed.
     """
-    tabs = packed_tabs(catalog).orderBy("tab_no").limit(MAX_PACK_TABS + 1).collect()
-    if len(tabs) > MAX_PACK_TABS:
-        raise ValueError(f"a pack may hold at most {MAX_PACK_TABS} tabs")
+    tabs = packed_tabs(catalog).orderBy("tab_no").collect()
     tab_array = F.array(*[
         F.struct(F.lit(t["tab_no"]).cast("int").alias("tab_no"), F.lit(t["report_code"]).alias("report_code"),
                  F.lit(t["source_table"]).alias("source_table"), F.lit(t["sheet_name"]).alias("sheet_name"))

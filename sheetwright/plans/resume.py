@@ -34,7 +34,7 @@ def read_log(spark, log_dir: str) -> DataFrame:
 
 
 def temp_files_of(spark, out_dir: str, planned: DataFrame) -> list[str]:
-    """Writer temporary files (``.<workbook>.<token>.tmp``) in ``out_dir`` that belong to ``planned`` workbooks.
+    """Writer temporary files (see ``sinks.xlsx.temp_name``) in ``out_dir`` that belong to ``planned`` workbooks.
 
     The folder listing is the only driver-side step; the match against the
     plan runs in Spark, and only the (few) matching names come back.
@@ -44,7 +44,7 @@ def temp_files_of(spark, out_dir: str, planned: DataFrame) -> list[str]:
         return []
     temps = spark.createDataFrame([(n,) for n in hidden], "tmp string")
     target = F.regexp_extract(F.col("tmp"), r"^\.(.*)\.[^.]+\.tmp$", 1)
-    owned = temps.join(planned.select(F.col("safe_name").alias("_wb")), target == F.col("_wb"), "left_semi")
+    owned = temps.join(planned.select(F.explode(F.array("safe_name", F.md5("safe_name"))).alias("_wb")), target == F.col("_wb"), "left_semi")
     return [r["tmp"] for r in owned.collect()]
 
 

@@ -33,8 +33,6 @@ from sheetwright.sinks import xlsx
 
 TABLE_STYLE = "TableStyleMedium17"
 WIDTH_OVERRIDE = 14
-# Above this estimated sheet size the zip entry is written in zip64 form.
-ZIP64_ESTIMATE_BYTES = 1 << 30
 
 
 @dataclass
@@ -47,6 +45,14 @@ class SheetRows:
     columns: list[str]
     order: list[str] = field(default_factory=list)
 
+    def __post_init__(self) -> None:
+        """Reject headers a table cannot hold, and show maps, which have no order, as JSON text."""
+        names = [c.lower() for c in self.columns]
+        if len(set(names)) < len(names):
+            raise ValueError(f"column names of {self.label} must differ in more than case")
+        maps = [f.name for f in self.rows.schema.fields if isinstance(f.dataType, T.MapType) and f.name in self.columns]
+        self.rows = self.rows.withColumns({c: F.to_json(F.col(c)) for c in maps}) if maps else self.rows
+
     def dtypes(self) -> dict[str, T.DataType]:
         return {f.name: f.dataType for f in self.rows.schema.fields}
 
@@ -129,7 +135,6 @@ def _sheet_records(src: SheetRows, sheets: DataFrame) -> DataFrame:
         F.col("table_name").alias("table_name"),
         F.lit(TABLE_STYLE).alias("table_style"),
         F.col("is_active").alias("is_active"),
-        (F.col("est_bytes") > ZIP64_ESTIMATE_BYTES).alias("zip64"),
     ))
     return sheets.select("wb", F.col("tab_no").cast("int").alias("tab_no"), F.lit(0).alias("rec"),
                          F.lit(0).alias("flags"), meta.alias("payload"))
@@ -144,18 +149,23 @@ def _workbook_records(all_sheets: DataFrame) -> DataFrame:
 
 
 def _row_records(si: int, src: SheetRows, sheets: DataFrame) -> DataFrame:
-    types = src.dtypes()
+    """The raw values of every row to write; ``rec`` tells which part they come from."""
     targets = sheets.select(*[F.col(k).alias(f"_t_{k}") for k in src.key], "wb", "tab_no")
     cond = [src.rows[k].eqNullSafe(targets[f"_t_{k}"]) for k in src.key]
     joined = src.rows.join(targets, cond, "inner")
-    cols = [(F.col(c), types[c]) for c in src.columns]
-    tall = reports.tall_flag(src.rows, src.columns)
+    sort_cols = [F.col(c).alias(f"_s{si}_{j}") for j, c in enumerate(src.order_columns())]
+    return joined.select("wb", F.col("tab_no").cast("int").alias("tab_no"), F.lit(si + 1).alias("rec"), *sort_cols)
+
+
+def _rendered(si: int, src: SheetRows) -> tuple[Column, Column]:
+    """Writer flags and row XML of a record of :func:`_row_records`, from the raw values it carries."""
+    types = src.dtypes()
+    cols = [(F.col(f"_s{si}_{j}"), types[c]) for j, c in enumerate(src.columns, len(src.order))]
+    breaks = [cells.has_line_feed(c, t) for c, t in cols if cells.is_string(t)]
+    tall = F.coalesce(reduce(lambda a, b: a | b, breaks), F.lit(False)) if breaks else F.lit(False)
     payload = F.concat(F.when(tall, F.lit(xlsx.TALL_ROW_OPEN)).otherwise(F.lit(xlsx.ROW_OPEN)),
                        cells.row_xml(cols), F.lit("</row>"))
-    flags = tall.cast("int") + cells.needs_escape(cols).cast("int") * xlsx.FLAG_ESCAPE
-    sort_cols = [F.col(c).alias(f"_s{si}_{j}") for j, c in enumerate(src.order_columns())]
-    return joined.select("wb", F.col("tab_no").cast("int").alias("tab_no"), F.lit(1).alias("rec"),
-                         flags.alias("flags"), payload.alias("payload"), *sort_cols)
+    return tall.cast("int") + cells.needs_escape(cols).cast("int") * xlsx.FLAG_ESCAPE, payload
 
 
 def write_workbooks(parts: list[tuple[SheetRows, DataFrame]], out_dir: str, written_path: str,
@@ -190,8 +200,14 @@ def write_workbooks(parts: list[tuple[SheetRows, DataFrame]], out_dir: str, writ
     ordered = (
         allrec.repartition("wb")
         .sortWithinPartitions("wb", "tab_no", "rec", *[F.col(c).asc_nulls_first() for c in sort_cols])
-        .select("wb", "tab_no", "rec", "flags", "payload")
     )
+    # Only raw values are shuffled and sorted; the XML is built on the way to the writer.
+    flags, payload = F.col("flags"), F.col("payload")
+    for si, (src, _) in enumerate(parts):
+        own_flags, own_payload = _rendered(si, src)
+        flags = F.when(F.col("rec") == si + 1, own_flags).otherwise(flags)
+        payload = F.when(F.col("rec") == si + 1, own_payload).otherwise(payload)
+    ordered = ordered.select("wb", "tab_no", "rec", flags.alias("flags"), payload.alias("payload"))
     written = ordered.mapInArrow(xlsx.make_writer(out_dir, run_id, compresslevel), xlsx.WRITER_OUTPUT_SCHEMA)
     try:
         written.write.mode("overwrite").parquet(written_path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import os
 import tempfile
@@ -50,13 +51,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, base_dir: str | None = None) -> str:
-    """Output folder of a writing job: ``<spark.checkpoint.dir>/sheetwright/<job>[/<input folder name>]``.
+    """Output folder of a writing job: ``<spark.checkpoint.dir>/sheetwright/<job>[/<input folder>]``.
 
-    Naming the input folder keeps the outputs of different input sets apart.
+    The input folder is named by its last part and a hash of its full path, so
+    the outputs of different input sets never mix.
     """
     root = f"{ensure_checkpoint_dir(spark)}/sheetwright/{job}"
     if base_dir:
-        root = f"{root}/{os.path.basename(base_dir.rstrip('/'))}"
+        full = base_dir.rstrip("/")
+        root = f"{root}/{os.path.basename(full)}-{hashlib.sha256(full.encode()).hexdigest()[:12]}"
     return root
 
 

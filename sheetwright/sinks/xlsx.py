@@ -24,6 +24,7 @@ timestamp, so the same input gives the same bytes.
 from __future__ import annotations
 
 import datetime as _dt
+import errno
 import hashlib
 import json
 import os
@@ -100,13 +101,15 @@ FLAG_ESCAPE = 2
 # A literal _xHHHH_ is protected by escaping its underscore; then each code
 # point XML 1.0 cannot carry, and CR (which parsers turn into a line feed),
 # becomes _xHHHH_, which spreadsheet readers decode.
-_PROTECT = re.compile(r"_(x[0-9A-Fa-f]{4}_)")
+# The lookahead leaves the closing underscore free to open the next escape, and a code
+# point that is to be escaped counts as one, since its escape begins with it.
 _UNSTORABLE = re.compile("[\x00-\x08\x0B\x0C\x0D\x0E-\x1F\uFFFE\uFFFF]")
+_PROTECT = re.compile(f"_(?=x[0-9A-Fa-f]{{4}}(?:_|{_UNSTORABLE.pattern}))")
 
 
 def escape_row(xml: str) -> str:
     """Apply the spreadsheet escape to the cell XML of one row."""
-    xml = _PROTECT.sub(r"_x005F_\1", xml)
+    xml = _PROTECT.sub("_x005F_", xml)
     return _UNSTORABLE.sub(lambda m: "_x%04X_" % ord(m.group()), xml)
 
 
@@ -229,6 +232,11 @@ def sheet_head_xml(sheet: dict) -> str:
 SHEET_TAIL_XML = '</sheetData><tableParts count="1"><tablePart r:id="rId1"/></tableParts></worksheet>'
 
 
+#: Longest file name that common file systems take, and the errors that writing again would not mend.
+MAX_NAME_BYTES = 255
+_UNFIXABLE = {errno.EISDIR, errno.ENOTDIR, errno.EACCES, errno.EPERM, errno.ENAMETOOLONG}
+
+
 def _entry(name: str) -> zipfile.ZipInfo:
     zi = zipfile.ZipInfo(name, date_time=_FIXED_TIME)
     zi.compress_type = zipfile.ZIP_DEFLATED
@@ -237,13 +245,19 @@ def _entry(name: str) -> zipfile.ZipInfo:
     return zi
 
 
+def temp_name(wb: str, token: str) -> str:
+    """Hidden name of a workbook being written; a digest stands for a name too long to be extended."""
+    name = f".{wb}.{token}.tmp"
+    return name if len(name.encode()) <= MAX_NAME_BYTES else f".{hashlib.md5(wb.encode()).hexdigest()}.{token}.tmp"
+
+
 class _Workbook:
     """One workbook being written to a temporary file."""
 
     def __init__(self, out_dir: str, wb: str, token: str, compresslevel: int):
         self.wb = wb
         self.final = os.path.join(out_dir, wb)
-        self.tmp = os.path.join(out_dir, f".{wb}.{token}.tmp")
+        self.tmp = os.path.join(out_dir, temp_name(wb, token))
         self.zip = zipfile.ZipFile(self.tmp, "w", compression=zipfile.ZIP_DEFLATED, compresslevel=compresslevel)
         self.stream = None
         self.sheet: dict | None = None
@@ -268,7 +282,7 @@ class _Workbook:
         self.end_sheet()
         self.sheet, self.tab_no, self.row = sheet, tab_no, 1
         self.stream = self.zip.open(_entry(f"xl/worksheets/sheet{tab_no}.xml"), "w",
-                                    force_zip64=bool(sheet.get("zip64")))
+                                    force_zip64=True)
         self.stream.write(sheet_head_xml(sheet).encode("utf-8"))
         self.n_sheets += 1
 
@@ -306,8 +320,10 @@ class _Workbook:
                 digest.update(chunk)
         try:
             os.replace(self.tmp, self.final)
-        except (IsADirectoryError, PermissionError, NotADirectoryError) as e:
+        except OSError as e:
             os.remove(self.tmp)
+            if e.errno not in _UNFIXABLE:
+                raise
             return "write_error", f"{type(e).__name__}: {e}", None, None
         return "ok", None, os.path.getsize(self.final), digest.hexdigest()
 

@@ -39,9 +39,11 @@ def test_filters_reach_the_scan(spark, data_dir):
 
 
 def test_row_numbers_never_use_one_partition(spark, data_dir):
-    plan = _plan(jobs.report_rows(spark, os.path.join(data_dir, "sf0.001")))
-    assert "SinglePartition" not in plan
-    assert "rangepartitioning" in plan
+    numbered = jobs.report_rows(spark, os.path.join(data_dir, "sf0.001"))
+    assert "SinglePartition" not in _plan(numbered)
+    # The range-partitioned rows are written once, a file for each partition that has rows.
+    split = [f for f in numbered.inputFiles() if "numbered_rows" in f]
+    assert len(split) > int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def test_layouts_use_hash_aggregation(spark, data_dir):
