@@ -17,7 +17,7 @@ from sheetwright.functions import naming
 from sheetwright.operators import attempts as att
 from sheetwright.operators import reports
 from sheetwright.operators import requests as req
-from sheetwright.plans import exports, keyed_reports, planning, verify
+from sheetwright.plans import exports, keyed_reports, late_cases, planning, verify
 from sheetwright.session import ensure_checkpoint_dir, job_dir
 from sheetwright.sinks.status_table import merge_attempts
 from sheetwright.sources.tables import read_report_rows, read_table
@@ -359,3 +359,8 @@ def customer_segment_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write one customer workbook per market segment; return one row per workbook."""
     ensure_checkpoint_dir(spark)
     return keyed_reports.customer_segment_reports(spark, base_dir, job_dir(spark, "customer_segment_reports", base_dir))
+
+
+def late_case_packs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write one pack on late cases per due month, by product and by status; return one row per group."""
+    return late_cases.late_case_packs(spark, base_dir, job_dir(spark, "late_case_packs", base_dir))
