@@ -17,7 +17,7 @@ from sheetwright.functions import naming
 from sheetwright.operators import attempts as att
 from sheetwright.operators import reports
 from sheetwright.operators import requests as req
-from sheetwright.plans import exports, keyed_reports, late_cases, planning, verify
+from sheetwright.plans import exports, keyed_reports, late_cases, planning, table_reports, verify
 from sheetwright.session import ensure_checkpoint_dir, job_dir
 from sheetwright.sinks.status_table import merge_attempts
 from sheetwright.sources.tables import read_report_rows, read_table
@@ -364,3 +364,9 @@ def customer_segment_reports(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_case_packs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write one pack on late cases per due month, by product and by status; return one row per group."""
     return late_cases.late_case_packs(spark, base_dir, job_dir(spark, "late_case_packs", base_dir))
+
+
+def export_keyed_reports_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write events, parts, suppliers and embeddings as one workbook per key; return one manifest for all."""
+    out = job_dir(spark, "export_keyed_reports_manifest", base_dir)
+    return table_reports.export_tables(table_reports.default_reports(spark, base_dir), out)

@@ -45,6 +45,14 @@ SCHEMAS: dict[str, str] = {
     "customer": (
         "c_custkey bigint, c_name string, c_nationkey int, c_acctbal double, c_mktsegment string"
     ),
+    "part": (
+        "p_partkey bigint, p_name string, p_brand string, p_type string, p_size int, p_retailprice double"
+    ),
+    "supplier": "s_suppkey bigint, s_name string, s_nationkey int, s_acctbal double",
+    "events": (
+        "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string"
+    ),
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
 }
 

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "report_catalog", "export_requests", "case_rows", "sla_summary_rows", "export_attempts",
-    "orders", "lineitem", "customer", "documents",
+    "orders", "lineitem", "customer", "documents", "events", "part", "supplier", "embeddings",
 ]
 
 
