@@ -3,9 +3,10 @@
 A fingerprint is an array of 60-bit numbers, each a sum modulo 2**60 over the paragraphs, so
 their order does not matter, and a paragraph is added or taken away without reading
 the others. The first ``EXACT`` numbers sum hashes of whole paragraphs and decide equality. One more counts
-phrases, and the rest hold five 12-bit counters each, of how many phrases have a certain hash bit
+phrases, and the rest hold two 30-bit counters each, of how many phrases have a certain hash bit
 set; they tell how much two texts share. Counters are read as deviations from the half that chance
-gives, which stay far below their range for texts of up to 100,000 phrases.
+gives. No deviation exceeds the number of phrases, so all are exact for texts of up to 536,870,911 phrases,
+however often one repeats, which take at least half a gigabyte.
 """
 
 from __future__ import annotations
@@ -16,10 +17,14 @@ from pyspark.sql import functions as F
 
 from sheetwright.llm.common import text_of
 
-MODULUS_BITS, COUNTER_BITS, EXACT, SEEDS = 60, 12, 4, 2
+MODULUS_BITS, COUNTER_BITS, EXACT, SEEDS = 60, 30, 4, 2
 WRAP = (1 << MODULUS_BITS) - 1
 COUNTER = (1 << COUNTER_BITS) - 1
 ONES = sum(1 << k for k in range(0, MODULUS_BITS, COUNTER_BITS))
+#: While a text is read, six counters of ten bits share a number, for runs of phrases that can't overfill them.
+RUN_BITS = 10
+RUN = (1 << RUN_BITS) - 1
+RUN_ONES = sum(1 << k for k in range(0, MODULUS_BITS, RUN_BITS))
 #: Phrases end where a word ends in a vowel other than e or a stop, so an insertion moves no other end.
 PHRASE = r"(?<=[aiouyAIOUYáéíóúàèùâêîôûäöü.,;:!?|])\s+|\n"
 
@@ -38,16 +43,29 @@ def phrase_hashes(text: Column) -> Column:
     return F.transform(F.split(text, PHRASE), lambda p: F.xxhash64(p))
 
 
+def _bit_counts(hashes: Column) -> Column:
+    """How many hashes have each of 60 bits set, two counters to a number."""
+
+    def counted(run: Column) -> Column:
+        packed = (_sum(run, lambda h, k=k: F.shiftrightunsigned(h, k).bitwiseAND(F.lit(RUN_ONES))) for k in range(RUN_BITS))
+        return F.flatten(F.transform(F.array(*packed), lambda x: F.array(*(pair(x, k) for k in range(0, MODULUS_BITS, 2 * RUN_BITS)))))
+
+    def pair(x: Column, k: int) -> Column:
+        low, high = (F.shiftright(x, at).bitwiseAND(F.lit(RUN)) for at in (k, k + RUN_BITS))
+        return low + F.shiftleft(high, COUNTER_BITS)
+
+    runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size(hashes), F.lit(1)), F.lit(RUN)), lambda k: F.slice(hashes, k, RUN))
+    none = F.array_repeat(F.lit(0).cast("bigint"), COUNTER_BITS)
+    return F.aggregate(runs, none, lambda total, run: add(total, counted(run)))
+
+
 def fingerprint(paragraphs: Column, phrases: Column) -> Column:
     """The fingerprint of a text from its :func:`paragraph_hashes` and :func:`phrase_hashes`."""
     exact = [_sum(paragraphs, lambda h, k=k: F.xxhash64(h, F.lit(k)).bitwiseAND(F.lit(WRAP))) for k in range(EXACT)]
-    counters = []
-    for seed in range(SEEDS):
-        hashes = F.transform(phrases, lambda h: F.xxhash64(h, F.lit(seed))) if seed else phrases
-        for k in range(COUNTER_BITS):
-            counters.append((hashes, k))
-    sketch = [_sum(hashes, lambda h, k=k: F.shiftrightunsigned(h, k).bitwiseAND(F.lit(ONES))) for hashes, k in counters]
-    return F.array(*exact, F.size(phrases).cast("bigint"), *sketch)
+    counted = [
+        _bit_counts(F.transform(phrases, lambda h: F.xxhash64(h, F.lit(seed))) if seed else phrases) for seed in range(SEEDS)
+    ]
+    return F.concat(F.array(*exact, F.size(phrases).cast("bigint")), *counted)
 
 
 def add(a: Column, b: Column) -> Column:

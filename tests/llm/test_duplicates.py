@@ -114,6 +114,17 @@ def test_fingerprints_ignore_order_and_can_be_edited(spark):
     assert row["sum"] == by_id[1] and row["rest"] == by_id[3]
 
 
+def test_long_and_repetitive_texts_stay_alike(spark):
+    rng = random.Random(10)
+    lines = [" ".join(rng.choice(("red,", "blue,", "one.", "two.", "six;")) + str(rng.randrange(99)) for _ in range(9)) for _ in range(40)]
+    texts = ["word. " * 20_000, "\n".join(lines * 100), "\n".join(f"{k}, {k * k}." for k in range(60_000))]
+    rows = [(k, t, t[: len(t) * 9 // 10] + "\nanother end") for k, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, edited string")
+    marks = multiset_hash.marked(docs).withColumnRenamed("mark", "a").withColumn("text", F.col("edited"))
+    near = multiset_hash.marked(marks).select(multiset_hash.likeness(F.col("a"), F.col("mark"))).collect()
+    assert all(r[0] > 0.9 for r in near), near
+
+
 def test_next_rows_go_round_all_documents(spark, odd_docs, no_docs):
     docs = spark.range(0, 3000, 7).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
     following = {r["doc_id"]: r["next"] for r in multiset_hash.with_next(docs, "text").collect()}
