@@ -17,6 +17,10 @@ from sheetwright.llm.common import text_of
 CANDIDATE = re.compile(r"(?<![\w/+.@-])(?=[^\s\d]*\d)[\w/+.@-]{8,}", re.ASCII)
 #: Words that announce a credential.
 CUES = ("password", "passwd", "pwd", "secret", "token", "key", "auth", "bearer", "credential")
+#: The end of a name that holds a cue, as it stands before an assignment.
+CUED = re.compile(rf"(?:{'|'.join(CUES)})[\w.-]*[\"'`\])]*[ \t]*$")
+#: An assignment, looking ahead to its value: all between two quotes, or else all up to a space.
+ASSIGNMENT = re.compile(r"""[=:]+>?[ \t]*(?="([^"\n]+)"|'([^'\n]+)'|`([^`\n]+)`|["'`]*([^\s"'`]\S*))""")
 #: Strings that are credentials by their format alone: cloud, code host, chat and payment keys.
 KEY_FORMATS = re.compile(r"AKIA[0-9A-Z]{16}|gh[pousr]_\w{36}|xox[abpr]-[\w-]{10,}|sk_live_\w{16,}", re.ASCII)
 #: Strings that are something else by their format: mail addresses, file and host names, dates, versions, plain numbers.
@@ -28,6 +32,20 @@ FEATURES = (
 AROUND = 40
 
 
+def candidates(text: str) -> list[tuple[int, int]]:
+    """Start and end of every string that looks like a key, and of every value assigned to a name with a cue, whatever it holds."""
+    found = {m.span() for m in CANDIDATE.finditer(text)}
+    for m in ASSIGNMENT.finditer(text):
+        before = text[max(0, m.start() - AROUND) : m.start()].lower()
+        if any(c in before for c in CUES) and CUED.search(before):
+            start, end = m.span(m.lastindex)
+            if m.lastindex == 4:  # without quotes, what closes a list or a bracket is not part of the value
+                end = start + len(m[4].rstrip("\"'`,;)]}>"))
+            if start < end:
+                found.add((start, end))
+    return sorted(found)
+
+
 def measure(text: str, start: int, end: int, dictionary: frozenset[str]) -> list[float]:
     """Features of the candidate ``text[start:end]``; see ``FEATURES``."""
     found = text[start:end]
@@ -49,18 +67,19 @@ def measure(text: str, start: int, end: int, dictionary: frozenset[str]) -> list
         covered / n,
         float(sum(map(found.count, "/."))),
         float(any(c in last for c in CUES)),
-        float(before.rstrip(" \"'").endswith(("=", ":"))),
+        float(before.rstrip(" \t\"'`>").endswith(("=", ":"))),
         float(any(c in before or c in after for c in CUES)),
     ]
 
 
 def known_label(found: str, features: list[float]) -> int | None:
-    """1 or 0 for a candidate whose format or assignment settles what it is, else None."""
+    """1 or 0 for a candidate whose format, or looks and assignment, settle what it is, else None."""
     if KEY_FORMATS.fullmatch(found):
         return 1
     if HARMLESS_FORMATS.fullmatch(found):
         return 0
-    return 1 if features[FEATURES.index("cue before")] and features[FEATURES.index("assigned")] else None
+    assigned = features[FEATURES.index("cue before")] and features[FEATURES.index("assigned")]
+    return 1 if assigned and CANDIDATE.fullmatch(found) else None
 
 
 def find_candidates(docs: DataFrame, dictionary: frozenset[str] = frozenset()) -> DataFrame:
@@ -75,9 +94,9 @@ def find_candidates(docs: DataFrame, dictionary: frozenset[str] = frozenset()) -
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
                 text = text.as_py()
-                for m in CANDIDATE.finditer(text):
-                    features = measure(text, *m.span(), dictionary)
-                    rows.append((doc_id, *m.span(), features, known_label(m[0], features)))
+                for start, end in candidates(text):
+                    features = measure(text, start, end, dictionary)
+                    rows.append((doc_id, start, end, features, known_label(text[start:end], features)))
             columns = list(zip(*rows, strict=True)) or [()] * len(types)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values(), strict=True)], [*types])
 
