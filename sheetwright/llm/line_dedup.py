@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetwright.llm.common import cut, text_of
+from sheetwright.session import stage
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -92,44 +93,57 @@ def letter_counts(line: Column) -> Column:
     return packed
 
 
-def letters_allow(a: Column, b: Column, edits: int) -> Column:
+def letters_allow(a: Column, b: Column, edits: Column | int) -> Column:
     """Whether two :func:`letter_counts` are close enough: each edit changes at most two counts by one."""
     byte = lambda x, k: F.shiftright(x, 8 * k).bitwiseAND(F.lit(255))
     gaps = (F.abs(byte(a, k) - byte(b, k)) for k in range(len(LETTERS)))
     return sum(F.least(gap, 256 - gap) for gap in gaps) <= 2 * edits
 
 
-def _segment(size: Column, i: int, edits: int) -> tuple[Column, Column]:
+def edits_for(size: Column, edits: int) -> Column:
+    """The edits that a line of ``size`` characters may have: ``edits``, and one more from 200 characters on and with each doubling."""
+    return F.length(F.bin(F.floor(size / 100))) - 1 + edits
+
+
+def _segment(size: Column, i: Column, edits: Column) -> tuple[Column, Column]:
     """Start (from 1) and length of segment ``i`` of a line cut into ``edits + 1`` nearly equal ones."""
     cut_at = lambda k: F.floor(size * k / (edits + 1)).cast("int")
     return cut_at(i) + 1, cut_at(i + 1) - cut_at(i)
 
 
-def segment_keys(line: Column, edits: int) -> Column:
+def segment_keys(line: Column, edits: Column | int) -> Column:
     """A hash of each segment of a line, with its number and the line's length."""
-    size = F.length(line)
-    keys = []
-    for i in range(edits + 1):
+    edits = F.lit(edits)
+
+    def key(size: Column, i: Column) -> Column:
         start, length = _segment(size, i, edits)
-        keys.append(F.xxhash64(F.lit(i), size, F.substring(line, start, length)))
-    return F.array(*keys)
+        return F.xxhash64(i, size, F.substring(line, start, length))
+
+    return _let(F.length(line), lambda size: F.transform(F.sequence(F.lit(0), edits), lambda i: key(size, i)))
 
 
-def probe_keys(line: Column, edits: int) -> Column:
+def probe_keys(line: Column, edits: Column | int) -> Column:
     """The segment keys that an equally long or shorter line within ``edits`` edits can have.
 
     Of the places to which a segment may have moved, only those are probed that leave few enough
     edits for either side of it: segment ``i`` moves by at most ``i`` edits on its left, and
     the rest must make up for the difference in length on its right.
     """
-    keys = []
-    for shorter in range(edits + 1):
-        size = F.length(line) - shorter
-        for i in range(edits + 1):
-            start, length = _segment(size, i, edits)
-            for moved in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
-                keys.append(F.xxhash64(F.lit(i), size, F.substring(line, start + moved, length)))
-    return F.array(*keys)
+    edits = F.lit(edits)
+    each = F.sequence(F.lit(0), edits)
+
+    def keys(size: Column, shorter: Column, i: Column) -> Column:
+        start, length = _segment(size, i, edits)
+        moves = F.sequence(F.greatest(-i, shorter - edits + i), F.least(i, shorter + edits - i))
+        at = F.struct(start.alias("start"), length.alias("length"))
+        key = lambda at, moved: F.xxhash64(i, size, F.substring(line, at["start"] + moved, at["length"]))
+        return _let(at, lambda at: F.transform(moves, lambda moved: key(at, moved)))
+
+    def of_size(size: Column, shorter: Column) -> Column:
+        return F.flatten(F.transform(each, lambda i: keys(size, shorter, i)))
+
+    sizes = lambda whole: F.transform(each, lambda shorter: _let(whole - shorter, lambda size: of_size(size, shorter)))
+    return F.flatten(_let(F.length(line), sizes))
 
 
 def lines_of(docs: DataFrame, least: int) -> DataFrame:
@@ -141,29 +155,30 @@ def lines_of(docs: DataFrame, least: int) -> DataFrame:
     )
 
 
-def near_lines(lines: DataFrame, distinct: DataFrame, edits: int) -> DataFrame:
-    """First places (``first``) of lines that come after another line within ``edits`` edits.
+def near_lines(distinct: DataFrame, edits: int) -> DataFrame:
+    """First places (``first``) of lines that come after another line within the edits that the shorter one may have.
 
-    Lines meet through shared segments. The join itself drops pairs whose letter counts are too far apart, so the many
-    variants of one line don't leave it as pairs. Only lines that met are read again for their
-    text. Every link between different texts is checked; copies of a text count once.
+    Lines meet through shared segments, whose keys are made on the way to the join. The join itself drops pairs whose letter
+    counts are too far apart, so the many variants of one line don't leave it as pairs. Only lines that met are read again
+    for their text. Every link between different texts is checked; copies of a text count once.
     """
-    index = distinct.select(F.col("h1").alias("a"), F.explode("segments").alias("key"), F.col("letters").alias("a_"))
-    probes = distinct.select(F.col("h1").alias("b"), F.explode(F.array_distinct("probes")).alias("key"), F.col("letters").alias("b_"))
-    close = (F.col("a") != F.col("b")) & letters_allow(F.col("a_"), F.col("b_"), edits)
+    line, own = F.col("line"), F.col("edits")
+    index = distinct.select(F.col("h1").alias("a"), F.explode(segment_keys(line, own)).alias("key"), F.col("letters").alias("a_"), "edits")
+    # A line just long enough for one more edit also looks for shorter ones that may have one less.
+    shorter = edits_for(F.length(line) - own, edits) < own
+    probed = F.when(shorter, F.concat(probe_keys(line, own), probe_keys(line, own - 1))).otherwise(probe_keys(line, own))
+    probes = distinct.select(F.col("h1").alias("b"), F.explode(F.array_distinct(probed)).alias("key"), F.col("letters").alias("b_"))
+    close = (F.col("a") != F.col("b")) & letters_allow(F.col("a_"), F.col("b_"), own)
     met = cut(index.join(probes, "key").where(close).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     known = met.select(F.col("a").alias("h1")).union(met.select("b")).distinct()
-    texts = (
-        lines.join(known, "h1", "left_semi")
-        .groupBy("h1", "h2")
-        .agg(F.min(F.struct("doc_id", "pos", "line")).alias("m"))
-        .select("h1", F.struct("m.doc_id", "m.pos").alias("first"), "m.line", pair_parity(F.col("m.line")).alias("parity"))
-    )
-    texts = cut(texts)
-    side = lambda name: texts.select(F.col("h1").alias(name), F.struct("first", "line", "parity").alias(f"{name}_"))
-    pairs = met.join(side("a"), "a").join(side("b"), "b")
-    alike = F.bit_count(F.col("a_.parity").bitwiseXOR(F.col("b_.parity"))) <= 4 * edits
-    pairs = pairs.where(alike).where(within_edits(F.col("a_.line"), F.col("b_.line"), edits))
+    texts = cut(distinct.join(known, "h1", "left_semi").select("h1", "first", "line", "edits", pair_parity(line).alias("parity")))
+    side = lambda name: texts.select(F.col("h1").alias(name), F.struct("first", "line", "edits", "parity").alias(f"{name}_"))
+    pairs = met.join(side("a"), "a").join(side("b"), "b").withColumn("edits", F.least("a_.edits", "b_.edits"))
+    alike = F.bit_count(F.col("a_.parity").bitwiseXOR(F.col("b_.parity"))) <= 4 * own
+    # The narrow band serves short lines; with a limit, the built-in distance is -1 beyond it.
+    few = within_edits(F.col("a_.line"), F.col("b_.line"), edits)
+    more = F.call_function("levenshtein", F.col("a_.line"), F.col("b_.line"), own) >= 0
+    pairs = pairs.where(alike).where(F.when(own == edits, few).otherwise(more))
     return pairs.select(F.greatest("a_.first", "b_.first").alias("first")).distinct()
 
 
@@ -171,23 +186,17 @@ def _first_places(docs: DataFrame, least: int, edits: int) -> DataFrame:
     """``_id`` and ``_kept``: for each document the places of the lines that no earlier line repeats."""
     if least <= edits:
         raise ValueError("lines must be longer than the number of edits")
-    lines = lines_of(docs, least)
+    lines = lines_of(docs, least).groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.any_value("line").alias("line"))
     line = F.col("line")
-    distinct = cut(
-        lines.groupBy("h1", "h2").agg(
-            F.min(F.struct("doc_id", "pos")).alias("first"),
-            F.any_value(segment_keys(line, edits)).alias("segments"),
-            F.any_value(probe_keys(line, edits)).alias("probes"),
-            F.any_value(letter_counts(line)).alias("letters"),
-        )
-    )
-    kept = distinct.join(near_lines(lines, distinct, edits), "first", "left_anti")
+    distinct = stage(lines.select("*", letter_counts(line).alias("letters"), edits_for(F.length(line), edits).alias("edits")), "lines")
+    kept = distinct.select("first").join(near_lines(distinct, edits), "first", "left_anti")
     return kept.groupBy(F.col("first.doc_id").alias("_id")).agg(F.collect_set("first.pos").alias("_kept"))
 
 
 def clean_documents(docs: DataFrame, least: int = 20, edits: int = 1) -> DataFrame:
-    """Remove from ``text`` every line that repeats an earlier one, exactly or within ``edits`` edits.
+    """Remove from ``text`` every line that repeats an earlier one, exactly or within a few edits.
 
+    Those are ``edits`` for lines of under 200 characters, and more for longer ones; see :func:`edits_for`.
     Earlier means a smaller document id, or a higher place in the same document. Only
     lines of at least ``least`` characters, without the spaces around them, are compared; shorter ones,
     such as blank lines and brackets, always stay. All rows and other columns stay as they are. A text of

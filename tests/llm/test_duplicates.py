@@ -102,6 +102,22 @@ def test_lines_go_if_an_earlier_one_is_near(spark, odd_docs):
     assert {r["doc_id"]: r["text"] for r in found if r["doc_id"] is not None} == want
 
 
+def test_long_lines_may_have_more_edits(spark):
+    rng = random.Random(11)
+    rows, want = [], set()
+    for size, edits in ((60, 1), (199, 1), (200, 2), (202, 2), (399, 2), (435, 3), (900, 4), (20_000, 8)):
+        for changed in (edits, edits + 1):
+            line = "".join(rng.choice("abcdefgh ") for _ in range(size - 2)).join("xy")
+            other = list(line)
+            for k in range(changed):
+                at = (2 * k + 1) * size // (2 * changed)
+                other[at] = other[at] + "Q" if k % 2 else "Z"
+            rows += [(len(rows), line), (len(rows) + 1, "".join(other))]
+            want |= {len(rows) - 1} if changed == edits else set()
+    found = line_dedup.clean_documents(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert {r["doc_id"] for r in found.where("text = ''").collect()} == want
+
+
 def test_fingerprints_ignore_order_and_can_be_edited(spark):
     rows = [(1, "one line\ntwo words here\nthree"), (2, "three\none line\ntwo words here"), (3, "three\none line"), (4, "two words here")]
     marks = multiset_hash.marked(spark.createDataFrame(rows, "doc_id bigint, text string"))
