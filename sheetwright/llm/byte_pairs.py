@@ -31,12 +31,28 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CUT = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: States and words that a worker remembers, and the longest of these words, which together bound its memory.
-MOST_STATES, MOST_WORDS, LONG_WORD = 400_000, 400_000, 64
+MOST_STATES, MOST_WORDS, LONG_WORD = 120_000, 250_000, 64
 #: Token ids that are decoded at once.
 STEP = 1 << 16
 NEVER = float("inf")
 
 
+@lru_cache(maxsize=2)
+def tokens_of(ranks: bytes) -> dict[int, bytes]:
+    """The token of every id of a rank file."""
+    lines = (line.split() for line in ranks.splitlines() if line.strip())
+    return {int(rank): base64.b64decode(token) for token, rank in lines}
+
+
+def decoded_bits(ids: Iterable[int], tokens: dict[int, bytes]) -> Iterator[str]:
+    """The text of the ids bit by bit. A character whose bytes are not complete yet waits for the next ids."""
+    characters = codecs.getincrementaldecoder("utf-8")("replace")
+    ids = iter(ids)
+    while step := list(islice(ids, STEP)):
+        yield characters.decode(b"".join(map(tokens.__getitem__, step)))
+    yield characters.decode(b"", final=True)
+
+
 class Transducer:
     """The merges of a rank file, which gives each token in base64 and its rank, compiled as texts need them.
 
@@ -46,11 +62,10 @@ class Transducer:
     """
 
     def __init__(self, ranks: bytes):
-        lines = (line.split() for line in ranks.splitlines() if line.strip())
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        self.tokens = tokens_of(ranks)
+        self.ranks = {token: rank for rank, token in self.tokens.items()}
         if any(bytes([b]) not in self.ranks for b in range(256)):
             raise ValueError("every single byte must be a token")
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.branches: dict[int, int] = {}  # node * 256 + byte: the node below
         self.token_at, self.goes_on = [-1], [True]
         for token, rank in self.ranks.items():
@@ -64,13 +79,15 @@ class Transducer:
                 node = below
             self.token_at[node] = rank
         self.edges: dict[tuple[bytes, bool], list[bytes]] = {}
+        self.fitting: dict[tuple[int, int], bool] = {}
         self._forget()
 
     def _forget(self) -> None:
         start = -1, ((0, ()),)
         self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}  # state * 256 + byte: the next state, and what gets settled
         self.numbers, self.states, self.rests = {start: 0}, [start], [()]
-        self.fitting: dict[tuple[int, int], bool] = {}
+        if len(self.fitting) > MOST_WORDS:
+            self.fitting.clear()
 
     def halves(self, token: bytes) -> tuple[bytes, ...]:
         """The two tokens that the last merge joins to ``token``; just itself for a byte, and nothing if merging never makes it."""
@@ -163,14 +180,6 @@ class Transducer:
                 yield from settled
         yield from self.rests[state]
 
-    def decode(self, ids: Iterable[int]) -> Iterator[str]:
-        """The text of the ids bit by bit. A character whose bytes are not complete yet waits for the next ids."""
-        characters = codecs.getincrementaldecoder("utf-8")("replace")
-        ids = iter(ids)
-        while step := list(islice(ids, STEP)):
-            yield characters.decode(b"".join(map(self.tokens.__getitem__, step)))
-        yield characters.decode(b"", final=True)
-
 
 class Words(dict[str, bytes]):
     """The ids of words, four bytes each, found by the transducer when a word is first looked up."""
@@ -240,9 +249,10 @@ def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
     kept = [c for c in encoded.columns if c not in ("text", "token_ids")]
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = _compiled(ranks).transducer
+        tokens = tokens_of(ranks)
         for batch in batches:
-            texts = ["".join(own.decode(ids.values.to_numpy().tolist() if ids.is_valid else ())) for ids in batch["token_ids"]]
+            ids = (i.values.to_numpy().tolist() if i.is_valid else () for i in batch["token_ids"])
+            texts = ["".join(decoded_bits(i, tokens)) for i in ids]
             columns = [*(batch[c] for c in kept), pa.array(texts, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, [*kept, "text"])
 
