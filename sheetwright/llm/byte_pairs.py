@@ -13,9 +13,8 @@ import codecs
 import gc
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -44,12 +43,12 @@ def tokens_of(ranks: bytes) -> dict[int, bytes]:
     return {int(rank): base64.b64decode(token) for token, rank in lines}
 
 
-def decoded_bits(ids: Iterable[int], tokens: dict[int, bytes]) -> Iterator[str]:
+def decoded_bits(ids: pa.Array, tokens: pa.Array) -> Iterator[str]:
     """The text of the ids bit by bit. A character whose bytes are not complete yet waits for the next ids."""
     characters = codecs.getincrementaldecoder("utf-8")("replace")
-    ids = iter(ids)
-    while step := list(islice(ids, STEP)):
-        yield characters.decode(b"".join(map(tokens.__getitem__, step)))
+    for k in range(0, len(ids), STEP):
+        found = tokens.take(ids[k : k + STEP])  # its data are the tokens' bytes in a row
+        yield characters.decode(found.buffers()[2])
     yield characters.decode(b"", final=True)
 
 
@@ -245,14 +244,14 @@ def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
     A column ``text`` that is already there is replaced. Null ids give an empty text, and bytes that are no
     UTF-8 give U+FFFD.
     """
-    ranks = _read(rank_file)
+    ranks, ids_of_null = _read(rank_file), pa.array([], pa.int32())
     kept = [c for c in encoded.columns if c not in ("text", "token_ids")]
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = tokens_of(ranks)
+        known = tokens_of(ranks)
+        tokens = pa.array([known.get(i) for i in range(max(known) + 1)], pa.large_binary())
         for batch in batches:
-            ids = (i.values.to_numpy().tolist() if i.is_valid else () for i in batch["token_ids"])
-            texts = ["".join(decoded_bits(i, tokens)) for i in ids]
+            texts = ["".join(decoded_bits(ids.values if ids.is_valid else ids_of_null, tokens)) for ids in batch["token_ids"]]
             columns = [*(batch[c] for c in kept), pa.array(texts, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, [*kept, "text"])
 
