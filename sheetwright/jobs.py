@@ -3,7 +3,8 @@
 ``base_dir`` is the folder holding the input tables as ``<name>.parquet``.
 Jobs that write workbooks or tables put them under
 ``<spark.checkpoint.dir>/sheetwright/<job>``; the session must name a folder
-all executors share. Every job reads the whole input tables.
+all executors share. Every run of a writing job gets a folder of its own there, and
+``plans/publishing.current_run`` finds the newest complete one. Every job reads the whole input tables.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from sheetwright.functions import naming
 from sheetwright.operators import attempts as att
 from sheetwright.operators import reports
 from sheetwright.operators import requests as req
-from sheetwright.plans import exports, keyed_reports, late_cases, planning, table_reports, verify
+from sheetwright.plans import adhoc_reports, exports, keyed_reports, late_cases, planning, split_exports, table_reports, verify
+from sheetwright.plans.publishing import new_run, publish_export_runs as publish_runs
 from sheetwright.session import ensure_checkpoint_dir, job_dir
 from sheetwright.sinks.status_table import merge_attempts
 from sheetwright.sources.tables import read_report_rows, read_table
@@ -278,34 +280,26 @@ def stack_tabs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def export_single_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write one workbook per live single-report request; return its manifest."""
-    return exports.export_requests(_tables(spark, base_dir), job_dir(spark, "export_single_reports", base_dir),
-                                   kinds=("single",))
+    with new_run(job_dir(spark, "export_single_reports", base_dir)) as out:
+        return exports.export_requests(_tables(spark, base_dir), out, kinds=("single",))
 
 
 def export_sla_packs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write one multi-tab pack per live pack request; return its manifest."""
-    return exports.export_requests(_tables(spark, base_dir), job_dir(spark, "export_sla_packs", base_dir),
-                                   kinds=("pack",))
+    with new_run(job_dir(spark, "export_sla_packs", base_dir)) as out:
+        return exports.export_requests(_tables(spark, base_dir), out, kinds=("pack",))
 
 
 def export_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Status of every live request against the workbooks present in the export folder.
-
-    The folder is the one ``export_requested_workbooks`` writes; when it holds
-    no finished run yet, that export runs first.
-    """
-    tables, out, _ = _exported(spark, base_dir)
-    status, _ = exports.plan_statuses(tables, include_invalid=True)
-    return exports.export_manifest(status, exports.written_files(spark, out))
+    """Export all live requests; return the status of each from its plan and what the writers reported."""
+    return _exported(spark, base_dir)[2]
 
 
 def _exported(spark: SparkSession, base_dir: str) -> tuple[dict[str, DataFrame], str, DataFrame]:
-    """Tables, folder and manifest of the export of all live requests, running it if it has not run."""
-    out = job_dir(spark, "export_requested_workbooks", base_dir)
+    """Tables, folder and manifest of a new export of all live requests, the invalid ones included."""
     tables = _tables(spark, base_dir)
-    if not os.path.exists(os.path.join(verify.manifest_folder(out), "_SUCCESS")):
-        exports.export_requests(tables, out, include_invalid=True)
-    return tables, out, spark.read.parquet(verify.manifest_folder(out))
+    with new_run(job_dir(spark, "export_requested_workbooks", base_dir)) as out:
+        return tables, out, exports.export_requests(tables, out, include_invalid=True)
 
 
 def verify_written_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -317,8 +311,8 @@ def verify_written_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def xlsx_workbook_encoding(spark: SparkSession, base_dir: str) -> DataFrame:
     """Encode every ok workbook of the live requests; report its size and SHA-256 with its counts."""
-    out = job_dir(spark, "xlsx_workbook_encoding", base_dir)
-    m = exports.export_requests(_tables(spark, base_dir), out)
+    with new_run(job_dir(spark, "xlsx_workbook_encoding", base_dir)) as out:
+        m = exports.export_requests(_tables(spark, base_dir), out)
     written = spark.read.parquet(os.path.join(out, "_manifest", "_written"))
     return m.where(F.col("status") == "ok").join(written.select("wb", "n_bytes", "sha256"),
                                                  m["file_name"] == written["wb"]).select(
@@ -327,46 +321,72 @@ def xlsx_workbook_encoding(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def export_requested_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write every live request's workbook in one run; return the manifest, invalid requests included."""
-    return exports.export_requests(_tables(spark, base_dir), job_dir(spark, "export_requested_workbooks", base_dir),
-                                   include_invalid=True)
+    return _exported(spark, base_dir)[2]
 
 
 def orders_year_priority_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write one orders workbook per order year and priority; return one row per workbook."""
-    ensure_checkpoint_dir(spark)
-    return keyed_reports.orders_year_priority_reports(spark, base_dir, job_dir(spark, "orders_year_priority_reports", base_dir))
+    with new_run(job_dir(spark, "orders_year_priority_reports", base_dir)) as out:
+        return keyed_reports.orders_year_priority_reports(spark, base_dir, out)
 
 
 def lineitem_ship_month_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write one line-item workbook per ship month; return one row per workbook."""
-    ensure_checkpoint_dir(spark)
-    return keyed_reports.lineitem_ship_month_reports(spark, base_dir, job_dir(spark, "lineitem_ship_month_reports", base_dir))
+    with new_run(job_dir(spark, "lineitem_ship_month_reports", base_dir)) as out:
+        return keyed_reports.lineitem_ship_month_reports(spark, base_dir, out)
 
 
 def yearly_order_lineitem_packs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write one two-tab pack (orders, line items) per order year; return one row per pack."""
-    return keyed_reports.yearly_order_lineitem_packs(spark, base_dir,
-                                                     job_dir(spark, "yearly_order_lineitem_packs", base_dir))
+    with new_run(job_dir(spark, "yearly_order_lineitem_packs", base_dir)) as out:
+        return keyed_reports.yearly_order_lineitem_packs(spark, base_dir, out)
 
 
 def document_language_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write one documents workbook per language; return one row per workbook."""
-    ensure_checkpoint_dir(spark)
-    return keyed_reports.document_language_reports(spark, base_dir, job_dir(spark, "document_language_reports", base_dir))
+    with new_run(job_dir(spark, "document_language_reports", base_dir)) as out:
+        return keyed_reports.document_language_reports(spark, base_dir, out)
 
 
 def customer_segment_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write one customer workbook per market segment; return one row per workbook."""
-    ensure_checkpoint_dir(spark)
-    return keyed_reports.customer_segment_reports(spark, base_dir, job_dir(spark, "customer_segment_reports", base_dir))
+    with new_run(job_dir(spark, "customer_segment_reports", base_dir)) as out:
+        return keyed_reports.customer_segment_reports(spark, base_dir, out)
 
 
 def late_case_packs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write one pack on late cases per due month, by product and by status; return one row per group."""
-    return late_cases.late_case_packs(spark, base_dir, job_dir(spark, "late_case_packs", base_dir))
+    with new_run(job_dir(spark, "late_case_packs", base_dir)) as out:
+        return late_cases.late_case_packs(spark, base_dir, out)
 
 
 def export_keyed_reports_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write events, parts, suppliers and embeddings as one workbook per key; return one manifest for all."""
-    out = job_dir(spark, "export_keyed_reports_manifest", base_dir)
-    return table_reports.export_tables(table_reports.default_reports(spark, base_dir), out)
+    with new_run(job_dir(spark, "export_keyed_reports_manifest", base_dir)) as out:
+        return table_reports.export_tables(table_reports.default_reports(spark, base_dir), out)
+
+
+def _with_adhoc(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    adhoc = ("adhoc_reports", "adhoc_rows")
+    return _tables(spark, base_dir) | {name: read_table(spark, base_dir, name) for name in adhoc}
+
+
+def export_adhoc_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write one workbook per ad hoc report, each with its own columns; return its manifest."""
+    with new_run(job_dir(spark, "export_adhoc_reports", base_dir)) as out:
+        return adhoc_reports.export_adhoc_reports(_with_adhoc(spark, base_dir), out).drop("message")
+
+
+def split_oversize_exports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write every workbook that is too long for its sheets as several numbered ones; return one row per part."""
+    with new_run(job_dir(spark, "split_oversize_exports", base_dir)) as out:
+        parts = split_exports.split_oversize_exports(_with_adhoc(spark, base_dir), out)
+    return parts.select("source", "id", "part_no", "n_parts", "n_rows", "file_name")
+
+
+def publish_export_runs(spark: SparkSession, base_dir: str, first_until: str = "2024-01-01") -> DataFrame:
+    """Publish two export runs: one of the requests received before ``first_until``, then one of all; return their workbooks."""
+    tables = _tables(spark, base_dir)
+    requests = tables["export_requests"]
+    runs = [requests.where(F.col("received_at") < F.lit(first_until).cast("timestamp_ntz")), requests]
+    return publish_runs(tables, job_dir(spark, "publish_export_runs", base_dir), runs)

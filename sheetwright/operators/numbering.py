@@ -33,18 +33,22 @@ def number_rows(
     order: list[Column],
     out: str = "row_no",
     num_partitions: int | None = None,
+    keep: list[str] | None = None,
 ) -> DataFrame:
     """Add ``out`` = 1, 2, ... per distinct ``key`` in ``order``.
 
     ``order`` must be a total order up to rows that are equal in every column
     (equal rows take consecutive numbers in any order, which gives the same
-    result). Key columns may be null; nulls form their own group.
+    result). Key columns may be null; nulls form their own group. With ``keep``,
+    only the key and these columns are in the result, and only they are written.
     """
     n = num_partitions or _num_partitions(df)
     sort_cols = [F.col(k).asc_nulls_first() for k in key] + list(order)
     # An explicit partition count keeps the partition ids stable: adaptive
     # execution does not coalesce a repartition with a fixed number.
     ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
+    if keep is not None:
+        ranged = ranged.select(*dict.fromkeys([*key, *keep]))
     # Range bounds come from sampling and differ from run to run, so the split is written
     # once, and both uses below read the same one.
     ranged = stage(

@@ -41,9 +41,9 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def numbered(df: DataFrame, source: str) -> DataFrame:
-    """The rows of one source table with ``row_no`` in export order."""
-    return number_rows(df, REPORT_KEY, export_order(REPORT_COLUMNS[source]))
+def numbered(df: DataFrame, source: str, keep: list[str] | None = None) -> DataFrame:
+    """The rows of one source table with ``row_no`` in export order, and of their columns those in ``keep`` if given."""
+    return number_rows(df, REPORT_KEY, export_order(REPORT_COLUMNS[source]), keep=keep)
 
 
 def _per_source(tables: dict[str, DataFrame], fn) -> DataFrame:
@@ -57,7 +57,7 @@ def _per_source(tables: dict[str, DataFrame], fn) -> DataFrame:
 def report_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per report row: its 1-based position in export order."""
     def one(df, source):
-        return numbered(df, source).select(
+        return numbered(df, source, keep=["row_seq"]).select(
             F.lit(source).alias("source"), "request_id", "report_code", "row_no", "row_seq"
         )
     return _per_source(tables, one)

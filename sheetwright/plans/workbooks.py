@@ -60,6 +60,18 @@ class SheetRows:
         """Sort columns: the leading ones, then every exported column to break ties."""
         return list(self.order) + list(self.columns)
 
+    def headers(self) -> Column:
+        """The header cells, as an expression over the sheet plan."""
+        return F.array(*[F.lit(c) for c in self.columns])
+
+    def rendered(self, values: list[Column]) -> tuple[Column, Column, Column]:
+        """Whether a row whose exported columns are ``values`` is tall, whether the writer must escape it, and its cells as XML."""
+        types = self.dtypes()
+        cols = [(v, types[c]) for v, c in zip(values, self.columns, strict=True)]
+        breaks = [cells.has_line_feed(c, t) for c, t in cols if cells.is_string(t)]
+        tall = F.coalesce(reduce(lambda a, b: a | b, breaks), F.lit(False)) if breaks else F.lit(False)
+        return tall, cells.needs_escape(cols), cells.row_xml(cols)
+
 
 def sheet_layouts(src: SheetRows) -> DataFrame:
     """One layout record per key: n_rows, widths, last_filled, is_message, n_truncated, n_tall, est_bytes.
@@ -128,7 +140,7 @@ def attach_layout(sheets: DataFrame, layout: DataFrame, key: list[str], columns:
 def _sheet_records(src: SheetRows, sheets: DataFrame) -> DataFrame:
     meta = F.to_json(F.struct(
         F.col("sheet_name").alias("name"),
-        F.array(*[F.lit(c) for c in src.columns]).alias("headers"),
+        src.headers().alias("headers"),
         F.col("widths").alias("widths"),
         F.col("n_rows").alias("n_rows"),
         F.col("is_message").alias("is_message"),
@@ -159,13 +171,10 @@ def _row_records(si: int, src: SheetRows, sheets: DataFrame) -> DataFrame:
 
 def _rendered(si: int, src: SheetRows) -> tuple[Column, Column]:
     """Writer flags and row XML of a record of :func:`_row_records`, from the raw values it carries."""
-    types = src.dtypes()
-    cols = [(F.col(f"_s{si}_{j}"), types[c]) for j, c in enumerate(src.columns, len(src.order))]
-    breaks = [cells.has_line_feed(c, t) for c, t in cols if cells.is_string(t)]
-    tall = F.coalesce(reduce(lambda a, b: a | b, breaks), F.lit(False)) if breaks else F.lit(False)
-    payload = F.concat(F.when(tall, F.lit(xlsx.TALL_ROW_OPEN)).otherwise(F.lit(xlsx.ROW_OPEN)),
-                       cells.row_xml(cols), F.lit("</row>"))
-    return tall.cast("int") + cells.needs_escape(cols).cast("int") * xlsx.FLAG_ESCAPE, payload
+    values = [F.col(f"_s{si}_{j}") for j in range(len(src.order), len(src.order_columns()))]
+    tall, escape, row = src.rendered(values)
+    payload = F.concat(F.when(tall, F.lit(xlsx.TALL_ROW_OPEN)).otherwise(F.lit(xlsx.ROW_OPEN)), row, F.lit("</row>"))
+    return tall.cast("int") + escape.cast("int") * xlsx.FLAG_ESCAPE, payload
 
 
 def write_workbooks(parts: list[tuple[SheetRows, DataFrame]], out_dir: str, written_path: str,
@@ -222,3 +231,13 @@ def _remove_own_temp_files(out_dir: str, run_id: str) -> None:
     for name in os.listdir(out_dir):
         if name.startswith(".") and name.endswith(".tmp") and marker in name:
             os.remove(os.path.join(out_dir, name))
+
+
+def with_outcome(planned: DataFrame, written: DataFrame) -> DataFrame:
+    """Add ``status`` and ``message`` to planned workbooks (``wb``, ``planned_status``) from what the writers reported."""
+    w = written.select(F.col("wb").alias("_wb"), F.col("status").alias("_ws"), F.col("message").alias("_wm"))
+    status = F.when(F.col("planned_status") != "ok", F.col("planned_status")).otherwise(F.coalesce("_ws", F.lit("write_error")))
+    message = F.when(F.col("status") == "write_error", F.coalesce("_wm", F.lit("the writer reported no file"))).when(
+        F.col("status") != "ok", F.col("status"))
+    return planned.join(w, planned["wb"] == w["_wb"], "left").withColumn("status", status).withColumn(
+        "message", message).drop("_wb", "_ws", "_wm", "planned_status")

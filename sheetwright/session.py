@@ -73,9 +73,13 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     This cuts the lineage of a plan that later steps read several times (the
     request plan, the sheet layouts), so it is computed once and a lost
     executor re-reads the table instead of recomputing the plan. Unlike an
-    eager ``checkpoint()``, it runs one job, not two.
+    eager ``checkpoint()``, it runs one job, not two. All tables written this way
+    go when the session's JVM ends.
     """
     spark = df.sparkSession
-    path = f"{ensure_checkpoint_dir(spark)}/sheetwright/_staged/{_RUN}/{next(_SEQ):05d}-{label}"
+    own = f"{ensure_checkpoint_dir(spark)}/sheetwright/_staged/{_RUN}"
+    path = f"{own}/{next(_SEQ):05d}-{label}"
     df.write.mode("overwrite").parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(own)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.parquet(path)

@@ -364,7 +364,8 @@ def make_writer(out_dir: str, run_id: str, compresslevel: int = 1):
         from pyspark import TaskContext
 
         ctx = TaskContext.get()
-        token = f"{run_id}-{ctx.partitionId() if ctx else 0}-{ctx.attemptNumber() if ctx else 0}"
+        # Unlike attempt numbers, which start again when a stage is repeated, this id is never given twice.
+        token = f"{run_id}-{ctx.taskAttemptId() if ctx else 0}"
         host = socket.gethostname()
         done: list[dict] = []
         cur: _Workbook | None = None

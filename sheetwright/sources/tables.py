@@ -33,6 +33,11 @@ SCHEMAS: dict[str, str] = {
         "started_at timestamp_ntz, ended_at timestamp_ntz, status string, message string, "
         "n_bytes bigint, logged_at timestamp_ntz"
     ),
+    "adhoc_reports": (
+        "report_id bigint, report_name string, run_date timestamp_ntz, run_date2 timestamp_ntz, "
+        "product_category string"
+    ),
+    "adhoc_rows": "report_id bigint, row_seq int, cells array<string>",
     "orders": (
         "o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double, "
         "o_orderdate timestamp_ntz, o_orderpriority string"

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from sheetwright import jobs
+from sheetwright.plans.publishing import current_run
 from sheetwright.session import job_dir
 from sheetwright.sources.tables import read_table
 from sheetwright.sources.xlsx_reader import read_workbook
@@ -13,7 +14,7 @@ from sheetwright.sources.xlsx_reader import read_workbook
 def test_customer_workbooks_round_trip(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     manifest = jobs.customer_segment_reports(spark, base).collect()
-    out = job_dir(spark, "customer_segment_reports", base)
+    out = current_run(job_dir(spark, "customer_segment_reports", base))
     customers = read_table(spark, base, "customer").collect()
     columns = ["c_custkey", "c_name", "c_nationkey", "c_acctbal", "c_mktsegment"]
     assert sum(r.n_rows for r in manifest) == len(customers)
@@ -50,7 +51,7 @@ def _cut(text: str, units: int = 32767) -> str:
 def test_document_workbooks_keep_texts_exactly(spark, data_dir):
     base = os.path.join(data_dir, "sf0.01")
     manifest = jobs.document_language_reports(spark, base).collect()
-    out = job_dir(spark, "document_language_reports", base)
+    out = current_run(job_dir(spark, "document_language_reports", base))
     docs = read_table(spark, base, "documents").collect()
     assert sum(r.n_rows for r in manifest) == len(docs)
     for m in manifest:

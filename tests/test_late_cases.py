@@ -7,6 +7,7 @@ import os
 
 from sheetwright import jobs
 from sheetwright.plans.late_cases import late_case_counts
+from sheetwright.plans.publishing import current_run
 from sheetwright.session import job_dir
 from sheetwright.sources.tables import SCHEMAS
 from sheetwright.sources.xlsx_reader import read_workbook
@@ -27,7 +28,7 @@ def test_copies_count_once_and_the_due_day_is_not_late(spark):
 def test_packs_show_the_returned_groups(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     rows = jobs.late_case_packs(spark, base).collect()
-    out = job_dir(spark, "late_case_packs", base)
+    out = current_run(job_dir(spark, "late_case_packs", base))
     name = max(r.file_name for r in rows)
     with open(os.path.join(out, name), "rb") as f:
         sheets = read_workbook(f.read())["sheets"]
