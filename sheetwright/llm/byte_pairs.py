@@ -30,7 +30,7 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CUT = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: States and words that a worker remembers, and the longest of these words, which together bound its memory.
-MOST_STATES, MOST_WORDS, LONG_WORD = 120_000, 250_000, 64
+MOST_STATES, MOST_WORDS, LONG_WORD = 350_000, 450_000, 64
 #: Token ids that are decoded at once.
 STEP = 1 << 16
 NEVER = float("inf")
@@ -55,9 +55,9 @@ def decoded_bits(ids: pa.Array, tokens: pa.Array) -> Iterator[str]:
 class Transducer:
     """The merges of a rank file, which gives each token in base64 and its rank, compiled as texts need them.
 
-    A state holds the last settled token and the ways: each is a node in the tree of all tokens, for the part of a token read
-    so far, and the tokens before it that are not settled yet. The way that is at the root is the cut if the text ends
-    here; there is exactly one.
+    A state holds the last settled token and, for every way, its node in the tree of all tokens, which stands for the part of a
+    token read so far, and the tokens before it that are not settled yet. The last way is at the root: it is the cut if the
+    text ends here.
     """
 
     def __init__(self, ranks: bytes):
@@ -82,9 +82,9 @@ class Transducer:
         self._forget()
 
     def _forget(self) -> None:
-        start = -1, ((0, ()),)
+        start = -1, (0,), ((),)
         self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}  # state * 256 + byte: the next state, and what gets settled
-        self.numbers, self.states, self.rests = {start: 0}, [start], [()]
+        self.numbers, self.states = {start: 0}, [start]
         if len(self.fitting) > MOST_WORDS:
             self.fitting.clear()
 
@@ -133,9 +133,9 @@ class Transducer:
 
     def move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """The state after one more byte, and the tokens that it settles."""
-        last, ways = self.states[state]
-        whole, read = (), []
-        for node, tokens in ways:
+        last, nodes, ways = self.states[state]
+        whole, below, read = (), [], []
+        for node, tokens in zip(nodes, ways):
             node = self.branches.get(node << 8 | byte)
             if node is None:
                 continue
@@ -148,20 +148,21 @@ class Transducer:
                 if fits:
                     whole = (*tokens, token)
             if self.goes_on[node]:
-                read.append((node, tokens))
+                below.append(node)
+                read.append(tokens)
         agreed = len(whole)
-        for _, tokens in read:
+        for tokens in read:
             while tokens[:agreed] != whole[:agreed]:
                 agreed -= 1
-        read.append((0, whole))
+        below.append(0)
+        read.append(whole)
         settled = whole[:agreed]
         if settled:
-            last, read = settled[-1], [(node, tokens[agreed:]) for node, tokens in read]
-        key = last, tuple(read)
+            last, read = settled[-1], [tokens[agreed:] for tokens in read]
+        key = last, tuple(below), tuple(read)
         number = self.numbers.setdefault(key, len(self.states))
         if number == len(self.states):
             self.states.append(key)
-            self.rests.append(whole[agreed:])
         move = self.moves[state << 8 | byte] = number, settled
         return move
 
@@ -177,7 +178,7 @@ class Transducer:
             state, settled = moves.get(state << 8 | byte) or self.move(state, byte)
             if settled:
                 yield from settled
-        yield from self.rests[state]
+        yield from self.states[state][-1][-1]
 
 
 class Words(dict[str, bytes]):
