@@ -30,9 +30,9 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CUT = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: States and words that a worker remembers, and the longest of these words, which together bound its memory.
-MOST_STATES, MOST_WORDS, LONG_WORD = 350_000, 450_000, 64
-#: Token ids that are decoded at once.
-STEP = 1 << 16
+MOST_STATES, MOST_WORDS, LONG_WORD = 250_000, 350_000, 64
+#: Token ids that are decoded at once, and rows that a task hands on at once.
+STEP, ROWS = 1 << 16, 1000
 NEVER = float("inf")
 
 
@@ -211,6 +211,12 @@ def _compiled(ranks: bytes) -> Words:
     return Words(Transducer(ranks))
 
 
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches."""
+    for batch in batches:
+        yield from (batch.slice(k, ROWS) for k in range(0, len(batch), ROWS))
+
+
 def _read(rank_file: str) -> bytes:
     with open(rank_file, "rb") as f:
         return f.read()
@@ -227,13 +233,14 @@ def encode(docs: DataFrame, rank_file: str) -> DataFrame:
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _compiled(ranks)
-        gc.disable()  # states and words hold no cycles, and looking for some among so many takes long
-        for batch in batches:
+        gc.disable()  # looking for cycles among so many states takes long, so that waits for the end of the task
+        for batch in _in_slices(batches):
             packed = [words.encode(text.as_py()) for text in batch["text"]]
             ends = np.cumsum([0, *map(len, packed)]) // 4
             ids = pa.array(np.frombuffer(b"".join(packed), "<i4"))
             columns = [batch["doc_id"], pa.array(np.diff(ends)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "token_ids"])
+        gc.enable()
 
     own = docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text"))
     return own.mapInArrow(encoded, "doc_id bigint, n_tokens bigint, token_ids array<int>")
@@ -251,7 +258,7 @@ def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = tokens_of(ranks)
         tokens = pa.array([known.get(i) for i in range(max(known) + 1)], pa.large_binary())
-        for batch in batches:
+        for batch in _in_slices(batches):
             texts = ["".join(decoded_bits(ids.values if ids.is_valid else ids_of_null, tokens)) for ids in batch["token_ids"]]
             columns = [*(batch[c] for c in kept), pa.array(texts, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, [*kept, "text"])
