@@ -30,7 +30,7 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CUT = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: States and words that a worker remembers, and the longest of these words, which together bound its memory.
-MOST_STATES, MOST_WORDS, LONG_WORD = 250_000, 350_000, 64
+MOST_STATES, MOST_WORDS, LONG_WORD = 300_000, 200_000, 64
 #: Token ids that are decoded at once, and rows that a task hands on at once.
 STEP, ROWS = 1 << 16, 1000
 NEVER = float("inf")
@@ -182,24 +182,33 @@ class Transducer:
 
 
 class Words(dict[str, bytes]):
-    """The ids of words, four bytes each, found by the transducer when a word is first looked up."""
+    """The ids of words, four bytes each, found by the transducer when a word is first looked up.
+
+    When there are too many, those that come up again while the next ones gather are kept.
+    """
 
     def __init__(self, transducer: Transducer):
         super().__init__()
         self.transducer = transducer
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, text: str) -> bytes:
-        words = SPLIT.findall(text)
-        if len(words) > 1:
-            ids = b"".join(map(self.__getitem__, words))
-        else:
-            ids = array("i", self.transducer.tokenize(text.encode())).tobytes()
+        ids = self.older.get(text)
+        if ids is None:
+            ids = self._found(text)
         if len(text) <= LONG_WORD:
-            if len(self) > MOST_WORDS:
+            if len(self) >= MOST_WORDS:
+                self.older = dict(self)
                 self.clear()
             self[text] = ids
         return ids
 
+    def _found(self, text: str) -> bytes:
+        words = SPLIT.findall(text)
+        if len(words) > 1:
+            return b"".join(map(self.__getitem__, words))
+        return array("i", self.transducer.tokenize(text.encode())).tobytes()
+
     def encode(self, text: str) -> bytes:
         """The ids of a whole text, four bytes each."""
         return b"".join(map(self.__getitem__, CUT.findall(text)))
