@@ -10,6 +10,7 @@ all executors share. Every run of a writing job gets a folder of its own there,
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from sheetwright.functions import naming
 from sheetwright.operators import attempts as att
 from sheetwright.operators import reports
 from sheetwright.operators import requests as req
-from sheetwright.plans import adhoc_reports, exports, keyed_reports, late_cases, planning, split_exports, table_reports, verify
+from sheetwright.plans import adhoc_reports, exports, keyed_reports, late_cases, planning, split_exports, store_sync, table_reports, verify
 from sheetwright.plans.publishing import new_run, publish_export_runs as publish_runs
 from sheetwright.session import ensure_checkpoint_dir, job_dir
 from sheetwright.sinks.status_table import merge_attempts
@@ -390,3 +391,11 @@ def publish_export_runs(spark: SparkSession, base_dir: str, first_until: str = "
     requests = tables["export_requests"]
     runs = [requests.where(F.col("received_at") < F.lit(first_until).cast("timestamp_ntz")), requests]
     return publish_runs(tables, job_dir(spark, "publish_export_runs", base_dir), runs)
+
+
+def sync_exports_to_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sync a new store with the requests' first versions, then with the live ones; return what the second sync did to each file."""
+    tables = _tables(spark, base_dir)
+    out = f"{job_dir(spark, 'sync_exports_to_store', base_dir)}/{uuid.uuid4().hex[:12]}"
+    requests = tables["export_requests"]
+    return store_sync.sync_exports(tables, f"{out}/exports", f"file://{out}/store", [store_sync.first_versions(requests), requests])
