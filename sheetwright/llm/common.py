@@ -6,7 +6,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetwright.session import ensure_checkpoint_dir
+from sheetwright.session import ensure_checkpoint_dir, stage
+
+#: Spark's setting to delete a query's shuffle files as soon as it has ended.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -20,6 +23,17 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once as a table in the shared folder; what was shuffled for it is deleted at once, as the table replaces it."""
+    settings = df.sparkSession.conf
+    before = settings.get(CLEAN_UP)
+    settings.set(CLEAN_UP, "true")
+    try:
+        return stage(df, label)
+    finally:
+        settings.set(CLEAN_UP, before)
+
+
 def fold(doc_id: Column, n: int) -> Column:
     """The fold, from 0 to n - 1, of a row: crc32 of its id as text, modulo ``n``.
 

@@ -7,8 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetwright.llm.common import cut, text_of
-from sheetwright.session import stage
+from sheetwright.llm.common import staged, text_of
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -16,39 +15,39 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def within_edits(a: Column, b: Column, edits: int) -> Column:
-    """Whether two texts, each longer than ``edits``, are at most ``edits`` edits apart.
+def within_edits(a: Column, b: Column, edits: Column | int) -> Column:
+    """Whether two texts, each longer than ``edits`` (at most ``MOST_EDITS``), are at most ``edits`` edits apart.
 
     A banded bit-parallel Levenshtein distance. A word of ``2 * edits + 1`` bits slides down the
     diagonal of the edit matrix and holds where neighbouring cells of a column rise or
     fall. The distance is followed along the lower rim of the band, then along the last row.
     """
+    edits = F.lit(edits)
     width = 2 * edits + 1
-    full, rim = (1 << width) - 1, 1 << (width - 1)
-    bit = lambda x, mask: x.bitwiseAND(mask).cast("boolean").cast("int")
-    flip = lambda x: x.bitwiseXOR(F.lit(full))
+    power = lambda n: F.call_function("shiftleft", F.lit(1).cast("bigint"), n)
+    full, rim = power(width) - 1, power(width - 1)
+    bit = lambda x, mask: (x.bitwiseAND(mask) != 0).cast("int")
+    flip = lambda x: x.bitwiseXOR(full)
 
     def matches(left: Column, char: Column, j: Column) -> Column:
-        return sum(
-            F.when(F.get(left, j + d) == char, F.lit(1 << (edits + d))).otherwise(F.lit(0))
-            for d in range(-edits, edits + 1)
-        )
+        """One bit for each place in the band where the left text has ``char``, the first place lowest."""
+        add = lambda bits, other: F.shiftright(bits, 1).bitwiseOR(F.when(other == char, rim).otherwise(F.lit(0).cast("bigint")))
+        return F.aggregate(F.slice(left, j + 1, width), F.lit(0).cast("bigint"), add)
 
     def column(state: Column, match: Column, size: Column) -> Column:
         up, down, at = state["up"], state["down"], state["at"]
-        carried = (match.bitwiseAND(up) + up).bitwiseXOR(up).bitwiseAND(F.lit(full))
+        carried = (match.bitwiseAND(up) + up).bitwiseXOR(up).bitwiseAND(full)
 
         def step(d0: Column) -> Column:
             return _let(down.bitwiseOR(flip(d0.bitwiseOR(up))), lambda rises: moved(d0, rises))
 
         def moved(d0: Column, rises: Column) -> Column:
             falls, next_row = d0.bitwiseAND(up), F.shiftright(d0, 1)
-            # F.shiftright takes a fixed distance; dividing by a power of two moves to the last row's bit.
-            row = F.pow(F.lit(2), F.greatest(width - 1 - (at + edits + 1 - size), F.lit(0))).cast("int")
+            row = power(width - 1 - F.least(F.greatest(at + edits + 1 - size, F.lit(0)), width - 1))
             return F.struct(
                 falls.bitwiseOR(flip(next_row.bitwiseOR(rises))).alias("up"),
                 next_row.bitwiseAND(rises).alias("down"),
-                F.when(at + edits < size, state["apart"] + 1 - bit(d0, F.lit(rim)))
+                F.when(at + edits < size, state["apart"] + 1 - bit(d0, rim))
                 .otherwise(state["apart"] + bit(rises, row) - bit(falls, row))
                 .alias("apart"),
                 (at + 1).alias("at"),
@@ -57,10 +56,12 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
         return _let(carried.bitwiseOR(match).bitwiseOR(down), step)
 
     start = F.struct(
-        F.lit(full - (1 << edits) + 1).alias("up"), F.lit(0).alias("down"), F.lit(edits).alias("apart"), F.lit(0).alias("at")
+        (full - power(edits) + 1).alias("up"), F.lit(0).cast("bigint").alias("down"), edits.cast("int").alias("apart"), F.lit(0).alias("at")
     )
     size = F.length(a)
-    masks = _let(F.split(a, ""), lambda left: F.transform(F.split(b, ""), lambda char, j: matches(left, char, j)))
+    beyond = F.array_repeat(F.lit(""), width)  # so that the band may reach over either end
+    padded = F.concat(F.slice(beyond, 1, edits), F.split(a, ""), beyond)
+    masks = _let(padded, lambda left: F.transform(F.split(b, ""), lambda char, j: matches(left, char, j)))
     distance = F.aggregate(masks, start, lambda state, match: column(state, match, size), lambda state: state["apart"])
     return (F.abs(size - F.length(b)) <= edits) & (distance <= edits)
 
@@ -100,50 +101,49 @@ def letters_allow(a: Column, b: Column, edits: Column | int) -> Column:
     return sum(F.least(gap, 256 - gap) for gap in gaps) <= 2 * edits
 
 
+#: No line may have more edits than this, which one of 1.6 million characters reaches.
+MOST_EDITS = 15
+
+
 def edits_for(size: Column, edits: int) -> Column:
     """The edits that a line of ``size`` characters may have: ``edits``, and one more from 200 characters on and with each doubling."""
-    return F.length(F.bin(F.floor(size / 100))) - 1 + edits
+    return F.least(F.length(F.bin(F.floor(size / 100))) - 1 + edits, F.lit(MOST_EDITS))
 
 
-def _segment(size: Column, i: Column, edits: Column) -> tuple[Column, Column]:
-    """Start (from 1) and length of segment ``i`` of a line cut into ``edits + 1`` nearly equal ones."""
-    cut_at = lambda k: F.floor(size * k / (edits + 1)).cast("int")
-    return cut_at(i) + 1, cut_at(i + 1) - cut_at(i)
+def numbers_in(line: Column) -> Column:
+    """A hash of the numbers of a line in their order. Lines that differ in one say different things, however alike they look."""
+    return F.xxhash64(F.trim(F.regexp_replace(line, r"\P{Nd}+", " ")))
 
 
-def segment_keys(line: Column, edits: Column | int) -> Column:
-    """A hash of each segment of a line, with its number and the line's length."""
-    edits = F.lit(edits)
+def _keyed(lines: DataFrame) -> DataFrame:
+    """Add ``key``: a hash of segment ``i`` of ``parts`` equal ones of a line of ``of`` characters, looked for ``moved`` places on."""
+    start, end = F.expr("int(bigint(of) * i div parts)"), F.expr("int(bigint(of) * (i + 1) div parts)")
+    part = F.substring("line", start + 1 + F.col("moved"), end - start)
+    return lines.withColumn("key", F.xxhash64("i", "of", "numbers", part))
 
-    def key(size: Column, i: Column) -> Column:
-        start, length = _segment(size, i, edits)
-        return F.xxhash64(i, size, F.substring(line, start, length))
 
-    return _let(F.length(line), lambda size: F.transform(F.sequence(F.lit(0), edits), lambda i: key(size, i)))
+def segment_keys(lines: DataFrame) -> DataFrame:
+    """One row with a ``key`` for each of the ``edits + 1`` segments of a line."""
+    parts = lines.select("*", F.explode(F.sequence(F.lit(0), "edits")).alias("i"), F.lit(0).alias("moved"))
+    return _keyed(parts.withColumns({"of": F.length("line"), "parts": F.col("edits") + 1}))
 
 
-def probe_keys(line: Column, edits: Column | int) -> Column:
-    """The segment keys that an equally long or shorter line within ``edits`` edits can have.
+def probe_keys(lines: DataFrame, edits: int) -> DataFrame:
+    """One row with a ``key`` for each segment that an equally long or shorter line within its edits can share with a line.
 
     Of the places to which a segment may have moved, only those are probed that leave few enough
     edits for either side of it: segment ``i`` moves by at most ``i`` edits on its left, and
-    the rest must make up for the difference in length on its right.
+    the rest must make up for the difference in length on its right. The table of these places depends on nothing
+    but ``MOST_EDITS``. A shorter line may have fewer edits, and then has fewer segments.
     """
-    edits = F.lit(edits)
-    each = F.sequence(F.lit(0), edits)
-
-    def keys(size: Column, shorter: Column, i: Column) -> Column:
-        start, length = _segment(size, i, edits)
-        moves = F.sequence(F.greatest(-i, shorter - edits + i), F.least(i, shorter + edits - i))
-        at = F.struct(start.alias("start"), length.alias("length"))
-        key = lambda at, moved: F.xxhash64(i, size, F.substring(line, at["start"] + moved, at["length"]))
-        return _let(at, lambda at: F.transform(moves, lambda moved: key(at, moved)))
-
-    def of_size(size: Column, shorter: Column) -> Column:
-        return F.flatten(F.transform(each, lambda i: keys(size, shorter, i)))
-
-    sizes = lambda whole: F.transform(each, lambda shorter: _let(whole - shorter, lambda size: of_size(size, shorter)))
-    return F.flatten(_let(F.length(line), sizes))
+    few = lines.sparkSession.range(1, MOST_EDITS + 1, 1, 1).select(F.col("id").cast("int").alias("edits"))
+    few = few.select("edits", F.explode(F.array(F.col("edits") - 1, F.col("edits"))).alias("own"))
+    few = few.select("*", F.explode(F.sequence(F.lit(0), "own")).alias("shorter"))
+    few = few.select("*", F.explode(F.sequence(F.lit(0), "own")).alias("i"))
+    moves = F.expr("sequence(greatest(-i, shorter - own + i), least(i, shorter + own - i))")
+    places = few.select("*", F.explode(moves).alias("moved"), (F.col("own") + 1).alias("parts"))
+    probed = lines.join(F.broadcast(places), "edits").withColumn("of", F.length("line") - F.col("shorter"))
+    return _keyed(probed.where(F.col("own") == edits_for(F.col("of"), edits)))
 
 
 def lines_of(docs: DataFrame, least: int) -> DataFrame:
@@ -155,40 +155,65 @@ def lines_of(docs: DataFrame, least: int) -> DataFrame:
     )
 
 
+def _meeting(distinct: DataFrame, edits: int) -> DataFrame:
+    """The lines that share a segment with another line of about the same letters, once for each such ``key``.
+
+    ``probing`` tells on which side of the join a line stands. Semi-joins give at most one row for each
+    key of a line, however many others share it.
+    """
+    index = segment_keys(distinct).select("key", "h1", "letters", "edits")
+    probes = probe_keys(distinct, edits).select("key", "h1", "letters")
+    index, probes = index.alias("i"), probes.alias("p")
+    close = (F.col("i.key") == F.col("p.key")) & (F.col("i.h1") != F.col("p.h1")) & letters_allow(
+        F.col("i.letters"), F.col("p.letters"), F.col("i.edits")
+    )
+    probing = staged(probes.join(index, close, "left_semi").distinct(), "probing")
+    indexed = index.join(probing.alias("p"), close, "left_semi").select("key", "h1", F.lit(False).alias("probing"))
+    return probing.select("key", "h1", F.lit(True).alias("probing")).union(indexed)
+
+
+def _after_near(lines: DataFrame, others: DataFrame) -> DataFrame:
+    """``first`` of each of ``lines`` that comes after one of ``others`` within the edits that the shorter one may have."""
+    x, y = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
+    few = F.least(x("edits"), y("edits"))
+    near = (
+        (x("key") == y("key")) & (x("probing") != y("probing")) & (y("first") < x("first"))
+        & letters_allow(x("letters"), y("letters"), few)
+        & (F.bit_count(x("parity").bitwiseXOR(y("parity"))) <= 4 * few)
+        & within_edits(x("line"), y("line"), few)
+    )
+    return lines.alias("x").join(others.alias("y"), near, "left_semi").select("first").distinct()
+
+
 def near_lines(distinct: DataFrame, edits: int) -> DataFrame:
-    """First places (``first``) of lines that come after another line within the edits that the shorter one may have.
+    """First places (``first``) of the lines to remove: each comes after a line that stays and is within the edits allowed.
 
-    Lines meet through shared segments, whose keys are made on the way to the join. The join itself drops pairs whose letter
-    counts are too far apart, so the many variants of one line don't leave it as pairs. Only lines that met are read again
-    for their text. Every link between different texts is checked; copies of a text count once.
+    Lines are taken in the order of their first places, and each stays unless it is near one that already stays. This is worked out for
+    all lines at once: those without an earlier near line stay, those near one of them go, and what is left
+    is looked at again. Every round settles at least the earliest line of each group, and most groups need one.
+    No join gives more than one row for each key of a line, so many variants of one line cost no more than as many other lines.
     """
-    line, own = F.col("line"), F.col("edits")
-    index = distinct.select(F.col("h1").alias("a"), F.explode(segment_keys(line, own)).alias("key"), F.col("letters").alias("a_"), "edits")
-    # A line just long enough for one more edit also looks for shorter ones that may have one less.
-    shorter = edits_for(F.length(line) - own, edits) < own
-    probed = F.when(shorter, F.concat(probe_keys(line, own), probe_keys(line, own - 1))).otherwise(probe_keys(line, own))
-    probes = distinct.select(F.col("h1").alias("b"), F.explode(F.array_distinct(probed)).alias("key"), F.col("letters").alias("b_"))
-    close = (F.col("a") != F.col("b")) & letters_allow(F.col("a_"), F.col("b_"), own)
-    met = cut(index.join(probes, "key").where(close).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    known = met.select(F.col("a").alias("h1")).union(met.select("b")).distinct()
-    texts = cut(distinct.join(known, "h1", "left_semi").select("h1", "first", "line", "edits", pair_parity(line).alias("parity")))
-    side = lambda name: texts.select(F.col("h1").alias(name), F.struct("first", "line", "edits", "parity").alias(f"{name}_"))
-    pairs = met.join(side("a"), "a").join(side("b"), "b").withColumn("edits", F.least("a_.edits", "b_.edits"))
-    alike = F.bit_count(F.col("a_.parity").bitwiseXOR(F.col("b_.parity"))) <= 4 * own
-    # The narrow band serves short lines; with a limit, the built-in distance is -1 beyond it.
-    few = within_edits(F.col("a_.line"), F.col("b_.line"), edits)
-    more = F.call_function("levenshtein", F.col("a_.line"), F.col("b_.line"), own) >= 0
-    pairs = pairs.where(alike).where(F.when(own == edits, few).otherwise(more))
-    return pairs.select(F.greatest("a_.first", "b_.first").alias("first")).distinct()
+    texts = distinct.select("h1", "first", "line", "letters", "edits")
+    left = staged(_meeting(distinct, edits).join(texts, "h1").withColumn("parity", pair_parity(F.col("line"))), "meeting")
+    removed = left.select("first").where("false")
+    while True:
+        late = staged(_after_near(left, left), "late")
+        if late.isEmpty():
+            return removed
+        open_ = left.join(late, "first", "left_semi")
+        gone = staged(_after_near(open_, left.join(late, "first", "left_anti")), "gone")
+        removed = removed.union(gone)
+        left = staged(open_.join(gone, "first", "left_anti"), "left")
 
 
 def _first_places(docs: DataFrame, least: int, edits: int) -> DataFrame:
     """``_id`` and ``_kept``: for each document the places of the lines that no earlier line repeats."""
-    if least <= edits:
-        raise ValueError("lines must be longer than the number of edits")
+    if not 0 < edits < least or edits > MOST_EDITS:
+        raise ValueError(f"edits must be from 1 to {MOST_EDITS}, and lines longer than that")
     lines = lines_of(docs, least).groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.any_value("line").alias("line"))
     line = F.col("line")
-    distinct = stage(lines.select("*", letter_counts(line).alias("letters"), edits_for(F.length(line), edits).alias("edits")), "lines")
+    own = {"letters": letter_counts(line), "edits": edits_for(F.length(line), edits), "numbers": numbers_in(line)}
+    distinct = staged(lines.withColumns(own), "lines")
     kept = distinct.select("first").join(near_lines(distinct, edits), "first", "left_anti")
     return kept.groupBy(F.col("first.doc_id").alias("_id")).agg(F.collect_set("first.pos").alias("_kept"))
 
@@ -197,6 +222,7 @@ def clean_documents(docs: DataFrame, least: int = 20, edits: int = 1) -> DataFra
     """Remove from ``text`` every line that repeats an earlier one, exactly or within a few edits.
 
     Those are ``edits`` for lines of under 200 characters, and more for longer ones; see :func:`edits_for`.
+    Lines with different numbers are never near, and every line removed has one near it that stays.
     Earlier means a smaller document id, or a higher place in the same document. Only
     lines of at least ``least`` characters, without the spaces around them, are compared; shorter ones,
     such as blank lines and brackets, always stay. All rows and other columns stay as they are. A text of

@@ -65,16 +65,20 @@ def test_edit_filters_and_distance_match_levenshtein(spark):
             k = rng.randrange(len(b))
             b[k : k + 1] = rng.choice([[], ["x"], [b[k], "a"]]) if len(b) > 5 else [b[k], "b"]
         rows.append((a, "".join(b)))
-    pairs = spark.createDataFrame(rows, "a string, b string")
+    pairs = spark.createDataFrame([(k, *r) for k, r in enumerate(rows)], "n int, a string, b string")
     a, b = F.col("a"), F.col("b")
     for edits in (1, 2, 3):
+        side = lambda name: pairs.select("n", F.col(name).alias("line"), F.lit(edits).alias("edits"), F.lit(0).alias("numbers"))
+        met = None
+        for x, y in ("ab", "ba"):
+            both = line_dedup.segment_keys(side(x)).select("n", "key").join(line_dedup.probe_keys(side(y), edits).select("n", "key"), ["n", "key"])
+            met = both if met is None else met.union(both)
+        found = pairs.join(met.select("n", F.lit(True).alias("met")).distinct(), "n", "left")
         near = F.levenshtein("a", "b") <= edits
-        ahead = F.arrays_overlap(line_dedup.segment_keys(a, edits), line_dedup.probe_keys(b, edits))
-        behind = F.arrays_overlap(line_dedup.segment_keys(b, edits), line_dedup.probe_keys(a, edits))
         letters = line_dedup.letters_allow(line_dedup.letter_counts(a), line_dedup.letter_counts(b), edits)
         parity = F.bit_count(line_dedup.pair_parity(a).bitwiseXOR(line_dedup.pair_parity(b))) <= 4 * edits
-        wrong = pairs.where((line_dedup.within_edits(a, b, edits) != near) | (near & ~((ahead | behind) & letters & parity)))
-        assert wrong.count() == 0
+        shared = F.coalesce("met", F.lit(False)) & letters & parity
+        assert found.where((line_dedup.within_edits(a, b, edits) != near) | (near & ~shared)).count() == 0
 
 
 def test_lines_go_if_an_earlier_one_is_near(spark, odd_docs):
@@ -95,7 +99,7 @@ def test_lines_go_if_an_earlier_one_is_near(spark, odd_docs):
                 continue
             if not any(key == s or distance(key, s) <= 1 for s in seen):
                 lines.append(line)
-            seen.append(key)
+                seen.append(key)
         want[doc_id] = "\n".join(lines)
     found = line_dedup.clean_documents(docs).collect()
     assert len(found) == docs.count()
@@ -118,6 +122,26 @@ def test_long_lines_may_have_more_edits(spark):
     assert {r["doc_id"] for r in found.where("text = ''").collect()} == want
 
 
+def test_rows_with_other_numbers_stay(spark):
+    rows = [(k, f"| {2015 + k} | net revenue of the group | 10.{k} |") for k in range(5)] + [(9, "| 2016 | net revenue of a group | 10.1 |")]
+    rows += [(10, "| 2016 | net revenue of the groups | 10.1 |")]
+    found = line_dedup.clean_documents(spark.createDataFrame(rows, "doc_id bigint, text string")).where("text = ''")
+    assert [r["doc_id"] for r in found.collect()] == [10]
+
+
+def test_many_variants_of_one_line_meet_in_few_rows(spark):
+    line = "the quick brown fox jumps over the lazy dog and runs into the deep dark woods"
+    variants = sorted({line[:k] + c + line[k + 1 :] for k in range(len(line)) for c in "abcdefghijklmnopqrstuvwxyz"} - {line})
+    docs = spark.createDataFrame([(0, line), *enumerate(variants, 1)], "doc_id bigint, text string")
+    text = F.col("text")
+    lines = docs.select(
+        F.xxhash64(text).alias("h1"), text.alias("line"), line_dedup.letter_counts(text).alias("letters"),
+        F.lit(1).alias("edits"), F.lit(0).alias("numbers"),
+    )
+    assert line_dedup._meeting(lines, 1).count() <= 8 * len(variants)
+    assert [r["doc_id"] for r in line_dedup.clean_documents(docs).where("text <> ''").collect()] == [0]
+
+
 def test_fingerprints_ignore_order_and_can_be_edited(spark):
     rows = [(1, "one line\ntwo words here\nthree"), (2, "three\none line\ntwo words here"), (3, "three\none line"), (4, "two words here")]
     marks = multiset_hash.marked(spark.createDataFrame(rows, "doc_id bigint, text string"))
