@@ -13,18 +13,26 @@ from pyspark.sql import functions as F
 
 from sheetwright.llm.common import text_of
 
-#: A string of key, password or path characters that holds a digit.
-CANDIDATE = re.compile(r"(?<![\w/+.@-])(?=[^\s\d]*\d)[\w/+.@-]{8,}", re.ASCII)
+#: A run of key, password or path characters; one that holds a digit could be a key.
+RUN = re.compile(r"(?<![\w/+.@-])[\w/+.@-]{8,}", re.ASCII)
+DIGIT = re.compile(r"\d", re.ASCII)
 #: Words that announce a credential.
 CUES = ("password", "passwd", "pwd", "secret", "token", "key", "auth", "bearer", "credential")
-#: The end of a name that holds a cue, as it stands before an assignment.
-CUED = re.compile(rf"(?:{'|'.join(CUES)})[\w.-]*[\"'`\])]*[ \t]*$")
-#: An assignment, looking ahead to its value: all between two quotes, or else all up to a space.
-ASSIGNMENT = re.compile(r"""[=:]+>?[ \t]*(?="([^"\n]+)"|'([^'\n]+)'|`([^`\n]+)`|["'`]*([^\s"'`]\S*))""")
+#: A name with a cue, an assignment and its value: all between two quotes, or else all up to a space or the next ``&name=``.
+ASSIGNED = re.compile(
+    rf"(?:{'|'.join(CUES)})[\w.-]{{0,40}}[\"'`\])]{{0,3}}[ \t]{{0,8}}[=:]+>?[ \t]*"
+    r"""(?:"([^"\n]+)"|'([^'\n]+)'|`([^`\n]+)`|["'`]*([^\s"'`](?:(?!&[\w.-]{1,40}=)\S)*))""",
+    re.IGNORECASE,
+)
 #: Strings that are credentials by their format alone: cloud, code host, chat and payment keys.
 KEY_FORMATS = re.compile(r"AKIA[0-9A-Z]{16}|gh[pousr]_\w{36}|xox[abpr]-[\w-]{10,}|sk_live_\w{16,}", re.ASCII)
 #: Strings that are something else by their format: mail addresses, file and host names, dates, versions, plain numbers.
 HARMLESS_FORMATS = re.compile(r"[\w.+-]+@[\w.-]+|[\w/-]+\.[a-z]{2,5}\.?|[\d./-]+[.,]?", re.ASCII)
+#: What stands where a credential would: words for "fill this in", templates, and variables that the program reads.
+PLACEHOLDER = re.compile(
+    r"change.?me|example|sample|placeholder|dummy|redacted|your[_-]|x{4}|\*{4}|\$\{|\{\{|%\(|^<.*>$|^\$\w+$|environ|getenv|process\.env", re.IGNORECASE
+)
+REFERENCE = re.compile(r"[A-Za-z_]+\d{0,3}(?:\.[A-Za-z_]+\d{0,3})+(?:[(\[].*)?", re.ASCII)
 FEATURES = (
     "length", "class changes", "digits", "capitals", "distinct characters", "dictionary coverage",
     "path separators", "cue before", "assigned", "cue near",
@@ -34,15 +42,13 @@ AROUND = 40
 
 def candidates(text: str) -> list[tuple[int, int]]:
     """Start and end of every string that looks like a key, and of every value assigned to a name with a cue, whatever it holds."""
-    found = {m.span() for m in CANDIDATE.finditer(text)}
-    for m in ASSIGNMENT.finditer(text):
-        before = text[max(0, m.start() - AROUND) : m.start()].lower()
-        if any(c in before for c in CUES) and CUED.search(before):
-            start, end = m.span(m.lastindex)
-            if m.lastindex == 4:  # without quotes, what closes a list or a bracket is not part of the value
-                end = start + len(m[4].rstrip("\"'`,;)]}>"))
-            if start < end:
-                found.add((start, end))
+    found = {m.span() for m in RUN.finditer(text) if DIGIT.search(m[0])}
+    for m in ASSIGNED.finditer(text):
+        start, end = m.span(m.lastindex)
+        if m.lastindex == 4:  # without quotes, what closes a list or a bracket is not part of the value
+            end = start + len(m[4].rstrip("\"'`,;)]}>"))
+        if start < end:
+            found.add((start, end))
     return sorted(found)
 
 
@@ -74,12 +80,12 @@ def measure(text: str, start: int, end: int, dictionary: frozenset[str]) -> list
 
 def known_label(found: str, features: list[float]) -> int | None:
     """1 or 0 for a candidate whose format, or looks and assignment, settle what it is, else None."""
+    if PLACEHOLDER.search(found) or REFERENCE.fullmatch(found) or HARMLESS_FORMATS.fullmatch(found):
+        return 0
     if KEY_FORMATS.fullmatch(found):
         return 1
-    if HARMLESS_FORMATS.fullmatch(found):
-        return 0
     assigned = features[FEATURES.index("cue before")] and features[FEATURES.index("assigned")]
-    return 1 if assigned and CANDIDATE.fullmatch(found) else None
+    return 1 if assigned and RUN.fullmatch(found) and DIGIT.search(found) else None
 
 
 def find_candidates(docs: DataFrame, dictionary: frozenset[str] = frozenset()) -> DataFrame:
