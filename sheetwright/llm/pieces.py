@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -74,6 +75,26 @@ class Pieces:
                 gains[k] = score(parts[k] + parts[k + 1], none)
         return parts
 
+    def merged_run(self, word: str) -> list[str]:
+        """What :meth:`merged` gives, for words of any length: pairs wait in a heap, and each merge adds at most two."""
+        parts: list[str | None] = list(word)
+        n = len(parts)
+        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+        waiting = [(-self.scores[w], k, w) for k, w in enumerate(map("".join, zip(word, word[1:]))) if w in self.scores]
+        heapify(waiting)
+        while waiting:
+            _, k, piece = heappop(waiting)
+            right = after[k]
+            if parts[k] is None or right == n or parts[k] + parts[right] != piece:
+                continue  # one of the two has been merged since
+            parts[k], parts[right], after[k] = piece, None, after[right]
+            if after[k] < n:
+                before[after[k]] = k
+            for left in (before[k], k):
+                if left >= 0 and after[left] < n and (w := parts[left] + parts[after[left]]) in self.scores:
+                    heappush(waiting, (-self.scores[w], left, w))
+        return [p for p in parts if p is not None]
+
     def apart(self, left: str, right: str) -> bool:
         """Whether merging the joined pieces gives just these two (with no left piece: this one)."""
         key = (left, right)
@@ -96,7 +117,7 @@ class Pieces:
         begins, scores, merges = self.begins, self.scores, self.merges
         for word in words:
             if merges and word.startswith(MARK * 2):
-                yield word, self.merged(word)  # runs of spaces hold many equal scores, which only merging settles
+                yield word, self.merged_run(word)  # runs of spaces hold many equal scores, which only merging settles
                 continue
             n = next((k for k, (x, y) in enumerate(zip(before, word)) if x != y), min(len(before), len(word)))
             del last[n + 1 :], total[n + 1 :], open_[n + 1 :]

@@ -27,7 +27,7 @@ def model_file(request, tmp_path_factory):
 
 
 def test_ids_equal_the_librarys(spark, odd_docs, no_docs, model_file):
-    more = [(20, "  a   b\n\n  x\t<s> </s> <0x0A>"), (21, "def f(x):\n        return  x  "), (22, "a" * 300), (23, "the them there then thesis")]
+    more = [(20, "  a   b\n\n  x\t<s> </s> <0x0A>"), (21, "def f(x):\n        return  x  "), (22, "a" * 300), (24, " " * 50_000 + "x"), (25, "  " + "ab" * 20_000), (23, "the them there then thesis")]
     docs = odd_docs.select("doc_id", "text").union(spark.createDataFrame(more, "doc_id bigint, text string"))
     encoded = pieces.encode(docs, model_file)
     library = SentencePieceProcessor(model_file=model_file)
