@@ -66,20 +66,6 @@ def within_edits(a: Column, b: Column, edits: Column | int) -> Column:
     return (F.abs(size - F.length(b)) <= edits) & (distance <= edits)
 
 
-def pair_parity(text: Column) -> Column:
-    """62 bits, each the parity of how often a class of neighbouring characters occurs.
-
-    One edit changes at most three such pairs that were or are there, or four if it replaces
-    a character, so texts within ``n`` edits differ in at most ``4 * n`` bits.
-    """
-    chars = F.split(text, "")
-    return F.aggregate(
-        F.zip_with(chars, F.slice(chars, 2, F.greatest(F.size(chars) - 1, F.lit(0))), lambda x, y: F.xxhash64(x, y)),
-        F.lit(0).cast("bigint"),
-        lambda bits, h: bits.bitwiseXOR(F.pow(F.lit(2), F.pmod(h, F.lit(62))).cast("bigint")),
-    )
-
-
 #: Letters that ``letter_counts`` counts, common ones of several languages.
 LETTERS = "enratios"
 
@@ -119,7 +105,7 @@ def _keyed(lines: DataFrame) -> DataFrame:
     """Add ``key``: a hash of segment ``i`` of ``parts`` equal ones of a line of ``of`` characters, looked for ``moved`` places on."""
     start, end = F.expr("int(bigint(of) * i div parts)"), F.expr("int(bigint(of) * (i + 1) div parts)")
     part = F.substring("line", start + 1 + F.col("moved"), end - start)
-    return lines.withColumn("key", F.xxhash64("i", "of", "numbers", part))
+    return lines.withColumn("key", F.xxhash64("i", "of", part))
 
 
 def segment_keys(lines: DataFrame) -> DataFrame:
@@ -167,7 +153,7 @@ def _meeting(distinct: DataFrame, edits: int) -> DataFrame:
     close = (F.col("i.key") == F.col("p.key")) & (F.col("i.h1") != F.col("p.h1")) & letters_allow(
         F.col("i.letters"), F.col("p.letters"), F.col("i.edits")
     )
-    probing = staged(probes.join(index, close, "left_semi").distinct(), "probing")
+    probing = staged(probes.join(index, close, "left_semi"), "probing")
     indexed = index.join(probing.alias("p"), close, "left_semi").select("key", "h1", F.lit(False).alias("probing"))
     return probing.select("key", "h1", F.lit(True).alias("probing")).union(indexed)
 
@@ -177,9 +163,9 @@ def _after_near(lines: DataFrame, others: DataFrame) -> DataFrame:
     x, y = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
     few = F.least(x("edits"), y("edits"))
     near = (
-        (x("key") == y("key")) & (x("probing") != y("probing")) & (y("first") < x("first"))
+        (x("key") == y("key")) & (x("numbers") == y("numbers")) & (x("probing") == ~y("probing")) & (y("first") < x("first"))
         & letters_allow(x("letters"), y("letters"), few)
-        & (F.bit_count(x("parity").bitwiseXOR(y("parity"))) <= 4 * few)
+        & (F.call_function("levenshtein", x("line"), y("line"), few) >= 0)  # compiled, so it spares most pairs the slower next step
         & within_edits(x("line"), y("line"), few)
     )
     return lines.alias("x").join(others.alias("y"), near, "left_semi").select("first").distinct()
@@ -194,7 +180,7 @@ def near_lines(distinct: DataFrame, edits: int) -> DataFrame:
     No join gives more than one row for each key of a line, so many variants of one line cost no more than as many other lines.
     """
     texts = distinct.select("h1", "first", "line", "letters", "edits")
-    left = staged(_meeting(distinct, edits).join(texts, "h1").withColumn("parity", pair_parity(F.col("line"))), "meeting")
+    left = staged(_meeting(distinct, edits).join(texts, "h1").withColumn("numbers", numbers_in(F.col("line"))), "meeting")
     removed = left.select("first").where("false")
     while True:
         late = staged(_after_near(left, left), "late")
@@ -212,7 +198,7 @@ def _first_places(docs: DataFrame, least: int, edits: int) -> DataFrame:
         raise ValueError(f"edits must be from 1 to {MOST_EDITS}, and lines longer than that")
     lines = lines_of(docs, least).groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.any_value("line").alias("line"))
     line = F.col("line")
-    own = {"letters": letter_counts(line), "edits": edits_for(F.length(line), edits), "numbers": numbers_in(line)}
+    own = {"letters": letter_counts(line), "edits": edits_for(F.length(line), edits)}
     distinct = staged(lines.withColumns(own), "lines")
     kept = distinct.select("first").join(near_lines(distinct, edits), "first", "left_anti")
     return kept.groupBy(F.col("first.doc_id").alias("_id")).agg(F.collect_set("first.pos").alias("_kept"))

@@ -68,7 +68,7 @@ def test_edit_filters_and_distance_match_levenshtein(spark):
     pairs = spark.createDataFrame([(k, *r) for k, r in enumerate(rows)], "n int, a string, b string")
     a, b = F.col("a"), F.col("b")
     for edits in (1, 2, 3):
-        side = lambda name: pairs.select("n", F.col(name).alias("line"), F.lit(edits).alias("edits"), F.lit(0).alias("numbers"))
+        side = lambda name: pairs.select("n", F.col(name).alias("line"), F.lit(edits).alias("edits"))
         met = None
         for x, y in ("ab", "ba"):
             both = line_dedup.segment_keys(side(x)).select("n", "key").join(line_dedup.probe_keys(side(y), edits).select("n", "key"), ["n", "key"])
@@ -76,8 +76,7 @@ def test_edit_filters_and_distance_match_levenshtein(spark):
         found = pairs.join(met.select("n", F.lit(True).alias("met")).distinct(), "n", "left")
         near = F.levenshtein("a", "b") <= edits
         letters = line_dedup.letters_allow(line_dedup.letter_counts(a), line_dedup.letter_counts(b), edits)
-        parity = F.bit_count(line_dedup.pair_parity(a).bitwiseXOR(line_dedup.pair_parity(b))) <= 4 * edits
-        shared = F.coalesce("met", F.lit(False)) & letters & parity
+        shared = F.coalesce("met", F.lit(False)) & letters
         assert found.where((line_dedup.within_edits(a, b, edits) != near) | (near & ~shared)).count() == 0
 
 
@@ -136,7 +135,7 @@ def test_many_variants_of_one_line_meet_in_few_rows(spark):
     text = F.col("text")
     lines = docs.select(
         F.xxhash64(text).alias("h1"), text.alias("line"), line_dedup.letter_counts(text).alias("letters"),
-        F.lit(1).alias("edits"), F.lit(0).alias("numbers"),
+        F.lit(1).alias("edits"),
     )
     assert line_dedup._meeting(lines, 1).count() <= 8 * len(variants)
     assert [r["doc_id"] for r in line_dedup.clean_documents(docs).where("text <> ''").collect()] == [0]
