@@ -18,11 +18,29 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 def within_edits(a: Column, b: Column, edits: Column | int) -> Column:
     """Whether two texts, each longer than ``edits`` (at most ``MOST_EDITS``), are at most ``edits`` edits apart.
 
+    What the texts share at either end is left out first, but for the few characters that the band needs.
+    """
+    edits = F.lit(edits)
+    steps = F.array(*(F.lit(1 << k) for k in range(22, -1, -1)))
+
+    def without_start(pair: Column) -> Column:
+        """Both texts without their common start, and turned round."""
+        same = lambda n, step: F.substring(pair["a"], n + 1, step) == F.substring(pair["b"], n + 1, step)
+        shared = F.aggregate(steps, F.lit(0), lambda n, step: F.when(same(n, step), n + step).otherwise(n))
+        rest = lambda name, start: F.reverse(F.substring(pair[name], start, F.length(pair[name]))).alias(name)
+        return _let(F.greatest(shared - edits, F.lit(1)), lambda start: F.struct(rest("a", start), rest("b", start)))
+
+    pair = F.struct(a.alias("a"), b.alias("b"))
+    return _let(_let(_let(pair, without_start), without_start), lambda rest: _in_band(rest["a"], rest["b"], edits))
+
+
+def _in_band(a: Column, b: Column, edits: Column) -> Column:
+    """:func:`within_edits` over whole texts.
+
     A banded bit-parallel Levenshtein distance. A word of ``2 * edits + 1`` bits slides down the
     diagonal of the edit matrix and holds where neighbouring cells of a column rise or
     fall. The distance is followed along the lower rim of the band, then along the last row.
     """
-    edits = F.lit(edits)
     width = 2 * edits + 1
     power = lambda n: F.call_function("shiftleft", F.lit(1).cast("bigint"), n)
     full, rim = power(width) - 1, power(width - 1)
