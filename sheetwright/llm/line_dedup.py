@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetwright.llm.common import staged, text_of
@@ -119,58 +119,70 @@ def numbers_in(line: Column) -> Column:
     return F.xxhash64(F.trim(F.regexp_replace(line, r"\P{Nd}+", " ")))
 
 
-def _keyed(lines: DataFrame) -> DataFrame:
-    """Add ``key``: a hash of segment ``i`` of ``parts`` equal ones of a line of ``of`` characters, looked for ``moved`` places on."""
-    start, end = F.expr("int(bigint(of) * i div parts)"), F.expr("int(bigint(of) * (i + 1) div parts)")
-    part = F.substring("line", start + 1 + F.col("moved"), end - start)
-    return lines.withColumn("key", F.xxhash64("i", "of", part))
+def _places(spark: SparkSession, edits: int) -> DataFrame:
+    """Where to look for the segments of lines: a table that depends on nothing but ``MOST_EDITS``.
+
+    A line with ``edits`` edits can be near one that is ``shorter`` by some characters and may have ``own`` edits: as many, or one fewer if it
+    has less than ``shortest`` characters. Of the ``own + 1`` segments, ``i`` can have ``moved`` by at most ``i`` edits on
+    its left, and the rest must make up for the difference in length on its right.
+    """
+    few = spark.range(1, MOST_EDITS + 1, 1, 1).select(F.col("id").cast("int").alias("edits"))
+    shortest = F.when(F.col("edits") > edits, F.expr(f"shiftleft(100, edits - {edits})")).otherwise(0)
+    few = few.select("edits", shortest.alias("shortest"), F.explode(F.array(F.col("edits") - 1, F.col("edits"))).alias("own"))
+    few = few.select("*", F.explode(F.sequence(F.lit(0), "own")).alias("shorter"))
+    few = few.select("*", F.explode(F.sequence(F.lit(0), "own")).alias("i"))
+    few = few.select("*", F.explode(F.expr("sequence(greatest(-i, shorter - own + i), least(i, shorter + own - i))")).alias("moved"))
+    edge = few.withColumn("kind", 2 * F.col("edits") + 1)  # lines so short that some near ones may have fewer edits
+    return few.where("own = edits").withColumn("kind", 2 * F.col("edits")).union(edge)
 
 
-def segment_keys(lines: DataFrame) -> DataFrame:
+def _keys_at(lines: DataFrame, places: DataFrame, edits: int) -> DataFrame:
+    """One row for each line and place, with ``key``, a hash of the segment, its number and the length of the line it is looked for in.
+
+    In a line of ASCII characters alone, segments are found as bytes, without counting through the line.
+    """
+    fewer = edits_for(F.col("size") - F.col("edits"), edits) < F.col("edits")
+    kinds = lines.withColumn("size", F.length("line")).withColumn("kind", 2 * F.col("edits") + fewer.cast("int"))
+    near = kinds.join(F.broadcast(places.drop("edits")), "kind").withColumn("of", F.col("size") - F.col("shorter"))
+    near = near.where((F.col("own") == F.col("edits")) == (F.col("of") >= F.col("shortest")))
+    start, end = F.expr("int(bigint(of) * i div (own + 1))"), F.expr("int(bigint(of) * (i + 1) div (own + 1))")
+    cut = lambda line: F.substring(line, start + F.col("moved") + 1, end - start)
+    raw = F.col("line").cast("binary")
+    part = F.when(F.octet_length("line") == F.col("size"), cut(raw)).otherwise(cut(F.col("line")).cast("binary"))
+    return near.select(*lines.columns, F.xxhash64("i", "of", part).alias("key"))
+
+
+def segment_keys(lines: DataFrame, edits: int) -> DataFrame:
     """One row with a ``key`` for each of the ``edits + 1`` segments of a line."""
-    parts = lines.select("*", F.explode(F.sequence(F.lit(0), "edits")).alias("i"), F.lit(0).alias("moved"))
-    return _keyed(parts.withColumns({"of": F.length("line"), "parts": F.col("edits") + 1}))
+    return _keys_at(lines, _places(lines.sparkSession, edits).where("own = edits and shorter = 0 and moved = 0"), edits)
 
 
 def probe_keys(lines: DataFrame, edits: int) -> DataFrame:
-    """One row with a ``key`` for each segment that an equally long or shorter line within its edits can share with a line.
-
-    Of the places to which a segment may have moved, only those are probed that leave few enough
-    edits for either side of it: segment ``i`` moves by at most ``i`` edits on its left, and
-    the rest must make up for the difference in length on its right. The table of these places depends on nothing
-    but ``MOST_EDITS``. A shorter line may have fewer edits, and then has fewer segments.
-    """
-    few = lines.sparkSession.range(1, MOST_EDITS + 1, 1, 1).select(F.col("id").cast("int").alias("edits"))
-    few = few.select("edits", F.explode(F.array(F.col("edits") - 1, F.col("edits"))).alias("own"))
-    few = few.select("*", F.explode(F.sequence(F.lit(0), "own")).alias("shorter"))
-    few = few.select("*", F.explode(F.sequence(F.lit(0), "own")).alias("i"))
-    moves = F.expr("sequence(greatest(-i, shorter - own + i), least(i, shorter + own - i))")
-    places = few.select("*", F.explode(moves).alias("moved"), (F.col("own") + 1).alias("parts"))
-    probed = lines.join(F.broadcast(places), "edits").withColumn("of", F.length("line") - F.col("shorter"))
-    return _keyed(probed.where(F.col("own") == edits_for(F.col("of"), edits)))
+    """One row with a ``key`` for each segment that an equally long or shorter line within its edits can share with a line."""
+    return _keys_at(lines, _places(lines.sparkSession, edits), edits)
 
 
 def lines_of(docs: DataFrame, least: int) -> DataFrame:
-    """The lines of at least ``least`` characters: ``doc_id``, ``pos`` from 0, trimmed ``line`` and its 128-bit hash."""
+    """The lines of at least ``least`` characters: ``doc_id``, ``pos`` from 0 and trimmed ``line``."""
     lines = docs.select(F.col("doc_id").cast("bigint"), F.posexplode(F.split(text_of(), "\n")).alias("pos", "line"))
-    line = F.trim("line")
-    return lines.select("doc_id", "pos", line.alias("line")).where(F.length("line") >= least).select(
-        "*", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2")
-    )
+    return lines.select("doc_id", "pos", F.trim("line").alias("line")).where(F.length("line") >= least)
+
+
+def marks_at(places: Column) -> Column:
+    """An array that is true at each of the given ascending places, and false before and between them."""
+    gap = lambda place, i: place - F.coalesce(F.get(places, i - 1), F.lit(-1)) - 1
+    return F.flatten(F.transform(places, lambda p, i: F.concat(F.array_repeat(F.lit(False), gap(p, i)), F.array(F.lit(True)))))
 
 
 def _meeting(distinct: DataFrame, edits: int) -> DataFrame:
-    """The lines that share a segment with another line of about the same letters, once for each such ``key``.
+    """The lines that share a segment with another line, once for each such ``key``.
 
     ``probing`` tells on which side of the join a line stands. Semi-joins give at most one row for each
-    key of a line, however many others share it.
+    key of a line, however many others share it, and look at no more than two of those.
     """
-    index = segment_keys(distinct).select("key", "h1", "letters", "edits")
-    probes = probe_keys(distinct, edits).select("key", "h1", "letters")
-    index, probes = index.alias("i"), probes.alias("p")
-    close = (F.col("i.key") == F.col("p.key")) & (F.col("i.h1") != F.col("p.h1")) & letters_allow(
-        F.col("i.letters"), F.col("p.letters"), F.col("i.edits")
-    )
+    index = staged(segment_keys(distinct, edits).select("key", "h1"), "index").alias("i")
+    probes = probe_keys(distinct, edits).select("key", "h1").alias("p")
+    close = (F.col("i.key") == F.col("p.key")) & (F.col("i.h1") != F.col("p.h1"))
     probing = staged(probes.join(index, close, "left_semi"), "probing")
     indexed = index.join(probing.alias("p"), close, "left_semi").select("key", "h1", F.lit(False).alias("probing"))
     return probing.select("key", "h1", F.lit(True).alias("probing")).union(indexed)
@@ -182,6 +194,7 @@ def _after_near(lines: DataFrame, others: DataFrame) -> DataFrame:
     few = F.least(x("edits"), y("edits"))
     near = (
         (x("key") == y("key")) & (x("numbers") == y("numbers")) & (x("probing") == ~y("probing")) & (y("first") < x("first"))
+        & (x("probing") | (x("size") < y("size")))  # equally long lines meet twice, and once is enough
         & letters_allow(x("letters"), y("letters"), few)
         & (F.call_function("levenshtein", x("line"), y("line"), few) >= 0)  # compiled, so it spares most pairs the slower next step
         & within_edits(x("line"), y("line"), few)
@@ -197,8 +210,11 @@ def near_lines(distinct: DataFrame, edits: int) -> DataFrame:
     is looked at again. Every round settles at least the earliest line of each group, and most groups need one.
     No join gives more than one row for each key of a line, so many variants of one line cost no more than as many other lines.
     """
-    texts = distinct.select("h1", "first", "line", "letters", "edits")
-    left = staged(_meeting(distinct, edits).join(texts, "h1").withColumn("numbers", numbers_in(F.col("line"))), "meeting")
+    meeting = staged(_meeting(distinct, edits), "keys")
+    texts = distinct.join(meeting.select("h1").distinct(), "h1", "left_semi")
+    line = F.col("line")
+    texts = texts.withColumns({"letters": letter_counts(line), "numbers": numbers_in(line), "size": F.length(line)})
+    left = staged(meeting.join(texts, "h1"), "meeting")
     removed = left.select("first").where("false")
     while True:
         late = staged(_after_near(left, left), "late")
@@ -210,16 +226,23 @@ def near_lines(distinct: DataFrame, edits: int) -> DataFrame:
         left = staged(open_.join(gone, "first", "left_anti"), "left")
 
 
-def _first_places(docs: DataFrame, least: int, edits: int) -> DataFrame:
-    """``_id`` and ``_kept``: for each document the places of the lines that no earlier line repeats."""
-    if not 0 < edits < least or edits > MOST_EDITS:
-        raise ValueError(f"edits must be from 1 to {MOST_EDITS}, and lines longer than that")
-    lines = lines_of(docs, least).groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.any_value("line").alias("line"))
-    line = F.col("line")
-    own = {"letters": letter_counts(line), "edits": edits_for(F.length(line), edits)}
-    distinct = staged(lines.withColumns(own), "lines")
-    kept = distinct.select("first").join(near_lines(distinct, edits), "first", "left_anti")
-    return kept.groupBy(F.col("first.doc_id").alias("_id")).agg(F.collect_set("first.pos").alias("_kept"))
+def _first_places(docs: DataFrame, least: int) -> DataFrame:
+    """``_id`` and ``_first``: for each document the ascending places of the lines that no earlier line equals.
+
+    Lines are compared by 128 bits of hashes, so no text is shuffled.
+    """
+    lines = lines_of(docs, least).select(F.struct("doc_id", "pos").alias("place"), F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"))
+    first = lines.groupBy("h1", "h2").agg(F.min("place").alias("first"))
+    return first.groupBy(F.col("first.doc_id").alias("_id")).agg(F.sort_array(F.collect_set("first.pos")).alias("_first"))
+
+
+def _lines_at(docs: DataFrame, places: DataFrame, edits: int) -> DataFrame:
+    """The lines at the places that :func:`_first_places` gives: ``first``, ``line``, its hash ``h1`` and the ``edits`` it may have."""
+    own = docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text"))
+    own = own.join(places, own["doc_id"].eqNullSafe(places["_id"])).select("doc_id", "text", marks_at(F.col("_first")).alias("marks"))
+    lines = own.select("doc_id", "marks", F.posexplode(F.split("text", "\n")).alias("pos", "line")).where(F.get("marks", "pos"))
+    lines = lines.select(F.struct("doc_id", "pos").alias("first"), F.trim("line").alias("line"))
+    return lines.select("*", F.xxhash64("line").alias("h1"), edits_for(F.length("line"), edits).alias("edits"))
 
 
 def clean_documents(docs: DataFrame, least: int = 20, edits: int = 1) -> DataFrame:
@@ -232,13 +255,20 @@ def clean_documents(docs: DataFrame, least: int = 20, edits: int = 1) -> DataFra
     such as blank lines and brackets, always stay. All rows and other columns stay as they are. A text of
     which every line is a repeat becomes empty, and so does a null text. Rows that share an id are cleaned alike.
     """
-    kept = _first_places(docs, least, edits)
-
-    def stays(part: Column, i: Column) -> Column:
-        return (F.length(F.trim(part)) < least) | F.coalesce(F.array_contains("_kept", i), F.lit(False))
-
-    text = F.array_join(F.filter(F.split(text_of(), "\n"), stays), "\n")
-    joined = docs.join(kept, docs["doc_id"].eqNullSafe(kept["_id"]), "left")
+    if not 0 < edits < least or edits > MOST_EDITS:
+        raise ValueError(f"edits must be from 1 to {MOST_EDITS}, and lines longer than that")
+    places = staged(_first_places(docs, least), "places")
+    near = near_lines(staged(_lines_at(docs, places, edits), "lines"), edits)
+    near = near.groupBy(F.col("first.doc_id").alias("_near_id")).agg(F.collect_set("first.pos").alias("_near"))
+
+    def without_repeats(marks: Column) -> Column:
+        stays = lambda part, i: (F.length(F.trim(part)) < least) | F.coalesce(F.get(marks, i), F.lit(False))
+        return F.array_join(F.filter(F.split(text_of(), "\n"), stays), "\n")
+
+    kept = F.array_except(F.coalesce("_first", F.array().cast("array<int>")), F.coalesce("_near", F.array().cast("array<int>")))
+    text = _let(_let(kept, marks_at), without_repeats)
+    joined = docs.join(places, docs["doc_id"].eqNullSafe(places["_id"]), "left")
+    joined = joined.join(near, docs["doc_id"].eqNullSafe(near["_near_id"]), "left")
     return joined.select(*(text.alias("text") if c == "text" else docs[c] for c in docs.columns))
 
 

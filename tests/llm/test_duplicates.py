@@ -71,7 +71,7 @@ def test_edit_filters_and_distance_match_levenshtein(spark):
         side = lambda name: pairs.select("n", F.col(name).alias("line"), F.lit(edits).alias("edits"))
         met = None
         for x, y in ("ab", "ba"):
-            both = line_dedup.segment_keys(side(x)).select("n", "key").join(line_dedup.probe_keys(side(y), edits).select("n", "key"), ["n", "key"])
+            both = line_dedup.segment_keys(side(x), edits).select("n", "key").join(line_dedup.probe_keys(side(y), edits).select("n", "key"), ["n", "key"])
             met = both if met is None else met.union(both)
         found = pairs.join(met.select("n", F.lit(True).alias("met")).distinct(), "n", "left")
         near = F.levenshtein("a", "b") <= edits
@@ -134,8 +134,7 @@ def test_many_variants_of_one_line_meet_in_few_rows(spark):
     docs = spark.createDataFrame([(0, line), *enumerate(variants, 1)], "doc_id bigint, text string")
     text = F.col("text")
     lines = docs.select(
-        F.xxhash64(text).alias("h1"), text.alias("line"), line_dedup.letter_counts(text).alias("letters"),
-        F.lit(1).alias("edits"),
+        F.xxhash64(text).alias("h1"), text.alias("line"), F.lit(1).alias("edits"),
     )
     assert line_dedup._meeting(lines, 1).count() <= 8 * len(variants)
     assert [r["doc_id"] for r in line_dedup.clean_documents(docs).where("text <> ''").collect()] == [0]
