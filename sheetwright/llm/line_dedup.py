@@ -265,7 +265,7 @@ def clean_documents(docs: DataFrame, least: int = 20, edits: int = 1) -> DataFra
         stays = lambda part, i: (F.length(F.trim(part)) < least) | F.coalesce(F.get(marks, i), F.lit(False))
         return F.array_join(F.filter(F.split(text_of(), "\n"), stays), "\n")
 
-    kept = F.array_except(F.coalesce("_first", F.array().cast("array<int>")), F.coalesce("_near", F.array().cast("array<int>")))
+    kept = F.array_except(F.coalesce(places["_first"], F.array().cast("array<int>")), F.coalesce(near["_near"], F.array().cast("array<int>")))
     text = _let(_let(kept, marks_at), without_repeats)
     joined = docs.join(places, docs["doc_id"].eqNullSafe(places["_id"]), "left")
     joined = joined.join(near, docs["doc_id"].eqNullSafe(near["_near_id"]), "left")

@@ -128,6 +128,12 @@ def test_rows_with_other_numbers_stay(spark):
     assert [r["doc_id"] for r in found.collect()] == [10]
 
 
+def test_columns_named_like_the_steps_own_stay(spark):
+    line = "a line that is long enough to compare"
+    docs = spark.createDataFrame([(1, line, 5, 6, 7), (2, line, 8, 9, 0)], "doc_id bigint, text string, _first int, _near int, _id int")
+    assert sorted(map(tuple, line_dedup.clean_documents(docs).collect())) == [(1, line, 5, 6, 7), (2, "", 8, 9, 0)]
+
+
 def test_many_variants_of_one_line_meet_in_few_rows(spark):
     line = "the quick brown fox jumps over the lazy dog and runs into the deep dark woods"
     variants = sorted({line[:k] + c + line[k + 1 :] for k in range(len(line)) for c in "abcdefghijklmnopqrstuvwxyz"} - {line})
