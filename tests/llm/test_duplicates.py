@@ -55,6 +55,16 @@ def test_simhash_groups_match_all_pairs(spark, odd_docs):
     assert {r["doc_id"] for r in kept.collect()} == {None, *want.values()}
 
 
+def test_keys_of_fingerprints_are_not_broadcast(spark):
+    """There are 35 keys for each fingerprint, which the driver could not hold for a large corpus."""
+    nodes = spark.range(3000).select(F.xxhash64("id").alias("bits")).distinct()
+    nodes = nodes.union(nodes.select(F.col("bits").bitwiseXOR(F.lit(5)))).distinct()
+    pairs = simhash.close_pairs(nodes, distance=4, blocks=7)
+    plan = pairs._jdf.queryExecution()
+    assert pairs.distinct().count() >= 3000
+    assert "SortMergeJoin" in plan.executedPlan().toString() and "Broadcast" not in plan.executedPlan().toString()
+
+
 def test_edit_filters_and_distance_match_levenshtein(spark):
     rng = random.Random(2)
     rows = []
