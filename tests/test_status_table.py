@@ -9,6 +9,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from sheetwright import jobs
 from sheetwright.operators.attempts import STATUS_COLUMNS, status_table
 from sheetwright.sinks.status_table import merge_attempts, read_status
 from sheetwright.sources.tables import read_table
@@ -55,3 +56,12 @@ def test_stream_restart_gives_same_table(spark, data_dir, scratch):
     got = stream_attempt_status(spark, landing, table, ckpt, file_glob="*.parquet")
     assert _rows(got) == want
 
+
+
+def test_streams_read_tables_of_several_files(spark, data_dir, scratch):
+    whole, parts = os.path.join(data_dir, "sf0.001"), tempfile.mkdtemp(prefix="parts-", dir=scratch)
+    for name in ("export_attempts", "export_requests", "report_catalog", "case_rows", "sla_summary_rows"):
+        read_table(spark, whole, name).repartition(2).write.parquet(os.path.join(parts, f"{name}.parquet"))
+    for job in (jobs.stream_attempt_status,):
+        one, several = (sorted(job(spark, base).collect(), key=repr) for base in (whole, parts))
+        assert one and one == several
