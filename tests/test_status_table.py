@@ -62,6 +62,6 @@ def test_streams_read_tables_of_several_files(spark, data_dir, scratch):
     whole, parts = os.path.join(data_dir, "sf0.001"), tempfile.mkdtemp(prefix="parts-", dir=scratch)
     for name in ("export_attempts", "export_requests", "report_catalog", "case_rows", "sla_summary_rows"):
         read_table(spark, whole, name).repartition(2).write.parquet(os.path.join(parts, f"{name}.parquet"))
-    for job in (jobs.stream_attempt_status,):
+    for job in (jobs.stream_attempt_status, jobs.stream_export_requests):
         one, several = (sorted(job(spark, base).collect(), key=repr) for base in (whole, parts))
         assert one and one == several
