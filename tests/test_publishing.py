@@ -38,6 +38,15 @@ def test_a_workbook_that_clashes_later_is_not_in_the_current_run(spark, data_dir
     assert {f: os.path.getmtime(os.path.join(old, f)) for f in books(old)} == before
 
 
+def test_runs_share_the_layouts_of_report_rows(spark, data_dir, scratch, monkeypatch):
+    def again(tables):
+        raise AssertionError("a run laid out all report rows again")
+
+    monkeypatch.setattr(exports, "report_layouts", again)
+    tables, store = exports.load_tables(spark, os.path.join(data_dir, "sf0.001")), tempfile.mkdtemp(dir=scratch)
+    assert publishing.publish_export_runs(tables, store, [requests(spark, (1, "A"))]).count() == 1
+
+
 def test_a_failed_run_leaves_the_pointer(scratch):
     store = tempfile.mkdtemp(dir=scratch)
     with publishing.new_run(store) as complete:
