@@ -63,6 +63,15 @@ def test_states_may_be_forgotten_at_any_time(rank_file, monkeypatch):
     assert words.encode(text) == b"".join(i.to_bytes(4, "little") for i in library.encode_ordinary(text))
 
 
+def test_short_words_leave_no_states_behind(rank_file):
+    """However many new words there are, none takes memory in the transducer."""
+    words, library = words_and_library(rank_file)
+    texts = [" ".join(f"{k * 7919:x}ungen{j}" for j in range(20)) for k in range(100)]
+    for text, ids in zip(texts, words.encode_all(texts), strict=True):
+        assert ids == b"".join(i.to_bytes(4, "little") for i in library.encode_ordinary(text))
+    assert len(words.transducer.states) == 1
+
+
 def test_characters_wait_for_all_their_bytes(rank_file, monkeypatch):
     monkeypatch.setattr(byte_pairs, "STEP", 1)
     words, library = words_and_library(rank_file)
