@@ -48,9 +48,11 @@ def lay_out(sheets: DataFrame, src: ListRows) -> DataFrame:
     texts = rows.select(*key, F.posexplode("cells").alias("at", "text"))
     over = F.coalesce(cells.over_cell_limit(F.col("text")), F.lit(False)).cast("bigint")
     columns = texts.groupBy(*key, "at").agg(
-        F.max(cells.longest_line(cells.cut_text(F.col("text")))).alias("line"), F.sum(over).alias("over"))
+        F.max(cells.longest_line(cells.cut_text(F.col("text")))).alias("line"), F.sum(over).alias("over"),
+        F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + F.lit(8).cast("long")).alias("size"))
     fitted = columns.groupBy(*key).agg(
-        F.sort_array(F.collect_list(F.struct("at", "line"))).alias("_fit"), F.sum("over").alias("n_truncated"))
+        F.sort_array(F.collect_list(F.struct("at", "line"))).alias("_fit"), F.sum("over").alias("n_truncated"),
+        F.sum("size").alias("est_bytes"))
     first = first_in_order(rows, key, ["row_seq", "cells"], out="_first")
     laid = sheets.join(sizes, key, "left").join(fitted, key, "left").join(first, key, "left")
 
@@ -66,7 +68,7 @@ def lay_out(sheets: DataFrame, src: ListRows) -> DataFrame:
 
     return laid.select(
         *sheets.columns, F.transform("headers", width).alias("widths"), (F.size("_filled") == 1).alias("is_message"),
-        *(F.coalesce(c, F.lit(0)).alias(c) for c in ("n_rows", "longest", "n_truncated")),
+        *(F.coalesce(c, F.lit(0)).alias(c) for c in ("n_rows", "longest", "n_truncated", "est_bytes")),
     )
 
 
