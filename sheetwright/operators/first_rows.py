lineitem_ship_month_reports: lay out the rows once, in two passes

Symptom: The export went over the line items six times to write each of them once, and shuffled them twice.
Evidence: 3,600,581 rows read for 600,000 line items, 68 MB shuffled. The layouts were worked out again to count equal file names, and the search for each report's first row had a pass of its own for the leading values.
Fix: Sizes, widths and leading values come from one aggregation, written once as a small table. The first-row search and the count of equal names read such tables instead of the line items. Request exports use the same aggregation.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1935 -> 1454 s, shuffle 4.16 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 2.49 GB, longest task 56 -> 57 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 2965 -> 955 s, shuffle 14.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 20.81 -> 17.20 GB, longest task 41 -> 23 s, peak JVM execution memory of a task 109 -> 109 MB; with hot keys, at 1 GB of input CPU 1563 -> 1491 s, shuffle 4.18 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 2.45 GB, longest task 48 -> 54 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -56,17 +56,19 @@ def first_from_bounds(df: DataFrame, bounds: DataFrame, key: list[str], order: l
 
 
 def first_in_order(df: DataFrame, key: list[str], order: list[str], names: list[str] | None = None,
-                   out: str = "first", largest: bool = False) -> DataFrame:
+                   out: str = "first", largest: bool = False, bounds: DataFrame | None = None) -> DataFrame:
     """Per distinct ``key``: struct ``out`` of the ``order`` columns of its first row.
 
     The order is ``order`` ascending with nulls first, column by column; with
     ``largest`` it is the last row of that order instead (``max`` in place of
     ``min``). The struct's fields are named ``names`` (default: the column
     names). Key columns may be null; a null key is a group of its own.
+    ``bounds`` may carry the ``lead_bounds`` of every key, which saves the pass that finds them.
     """
-    bounds = lead_bounds(df, order, largest)
-    if bounds is None:
+    lead = lead_bounds(df, order, largest)
+    if lead is None:
         names = names or order
         pick = F.max if largest else F.min
         return df.groupBy(*key).agg(pick(F.struct(*[F.col(c).alias(n) for c, n in zip(order, names)])).alias(out))
-    return first_from_bounds(df, df.groupBy(*key).agg(*bounds), key, order, names, out, largest)
+    bounds = df.groupBy(*key).agg(*lead) if bounds is None else bounds
+    return first_from_bounds(df, bounds, key, order, names, out, largest)

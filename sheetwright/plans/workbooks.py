@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 
 from sheetwright.functions import cells
 from sheetwright.operators import reports
-from sheetwright.operators.first_rows import first_in_order
+from sheetwright.operators.first_rows import first_in_order, lead_bounds
 from sheetwright.operators.numbering import number_rows
 from sheetwright.session import stage
 from sheetwright.sinks import xlsx
@@ -86,30 +86,36 @@ class SheetRows:
         return tall, cells.needs_escape(cols), cells.row_xml(cols)
 
 
-def sheet_layouts(src: SheetRows) -> DataFrame:
-    """One layout record per key: n_rows, widths, last_filled, is_message, n_truncated, n_tall, est_bytes.
-
-    Counts and widths come from one hash aggregation; the first row in export
-    order comes from ``first_in_order``; the two per-key tables are joined.
-    """
+def sheet_figures(src: SheetRows) -> DataFrame:
+    """Per key: row count, fitted widths, truncated cells, tall rows, bytes and leading order value, from one hash aggregation."""
     df = src.rows
     types = src.dtypes()
-    order = src.order_columns()
     strings = [c for c in src.columns if cells.is_string(types[c])]
     n_trunc = reduce(lambda a, b: a + b, [cells.over_cell_limit(F.col(c)).cast("long") for c in strings]) if strings else F.lit(0)
     sized = [c for c in src.columns if isinstance(types[c], (T.StringType, T.BinaryType, T.ArrayType, T.StructType))]
     text_bytes = [F.coalesce(F.octet_length(cells.plain_text(F.col(c), types[c])), F.lit(0)) for c in sized]
     est_bytes = reduce(lambda a, b: a + b, text_bytes, F.lit(8 * len(src.columns)).cast("long"))
-    agg = df.groupBy(*src.key).agg(
+    return df.groupBy(*src.key).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.array(*reports.fitted_widths(df, src.columns)).alias("_fit"),
         F.sum(F.coalesce(n_trunc, F.lit(0))).alias("n_truncated"),
         F.sum(reports.tall_flag(df, src.columns).cast("long")).alias("n_tall"),
         F.sum(est_bytes).alias("est_bytes"),
+        *(lead_bounds(df, src.order_columns()) or []),
     )
-    # A separate aggregation of just the key and the leading order column (pruned to those
-    # columns) finds the rows the first-row probe needs.
-    first = first_in_order(df, src.key, order, [f"_o{i}" for i in range(len(order))], out="_first")
+
+
+def sheet_layouts(src: SheetRows, figures: DataFrame | None = None) -> DataFrame:
+    """One layout record per key: n_rows, widths, last_filled, is_message, n_truncated, n_tall, est_bytes.
+
+    Counts and widths come from ``sheet_figures``; the first row in export
+    order comes from ``first_in_order``; the two per-key tables are joined.
+    Both need the figures: given as a staged table, they are worked out once.
+    """
+    df = src.rows
+    order = src.order_columns()
+    agg = sheet_figures(src) if figures is None else figures
+    first = first_in_order(df, src.key, order, [f"_o{i}" for i in range(len(order))], out="_first", bounds=agg)
     first = first.select(*[F.col(k).alias(f"_fk_{k}") for k in src.key], "_first")
     agg = agg.join(first, [agg[k].eqNullSafe(first[f"_fk_{k}"]) for k in src.key], "left").drop(
         *[f"_fk_{k}" for k in src.key])
