verify_written_workbooks: check against the plan that the export made

Symptom: Checking an export worked out the requests and the layouts of all report rows a second time, and searched the records of all sheet rows three times for the few that describe sheets.
Evidence: 6,474,113 rows read over the largest tables tried (0.08 GB), 57 exchanges in the plans; each report row was read seven times.
Fix: The export and the check share one plan. The records that describe sheets are picked out once and kept as a small table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1578 -> 1156 s, shuffle 8.12 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 6.42 -> 4.67 GB, longest task 88 -> 87 s, peak JVM execution memory of a task 373 -> 239 MB; at 6 GB of input CPU 3652 -> 2196 s, shuffle 42.18 -> 21.06 GB, spill 0.00 -> 0.00 GB, read 30.36 -> 20.13 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 238 -> 238 MB; with hot keys, at 1 GB of input CPU 1543 -> 1290 s, shuffle 7.86 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 6.35 -> 4.60 GB, longest task 72 -> 65 s, peak JVM execution memory of a task 373 -> 239 MB.

@@ -301,18 +301,19 @@ def export_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     return _exported(spark, base_dir)[2]
 
 
-def _exported(spark: SparkSession, base_dir: str) -> tuple[dict[str, DataFrame], str, DataFrame]:
-    """Tables, folder and manifest of a new export of all live requests, the invalid ones included."""
+def _exported(spark: SparkSession, base_dir: str) -> tuple[dict[str, DataFrame], str, DataFrame, DataFrame]:
+    """Tables, folder, manifest and planned sheets of a new export of all live requests, the invalid ones included."""
     tables = _tables(spark, base_dir)
+    plan = exports.plan_statuses(tables, include_invalid=True)
     with new_run(job_dir(spark, "export_requested_workbooks", base_dir)) as out:
-        return tables, out, exports.export_requests(tables, out, include_invalid=True)
+        return tables, out, exports.export_requests(tables, out, include_invalid=True, plan=plan), plan[1]
 
 
 def verify_written_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Check every workbook the export of all live requests wrote against its source rows and plan."""
-    tables, out, manifest = _exported(spark, base_dir)
+    tables, out, manifest, sheets = _exported(spark, base_dir)
     unlisted = f"{job_dir(spark, 'verify_written_workbooks', base_dir)}/unlisted_files"
-    return verify.verify_written_workbooks(tables, out, manifest, unlisted)
+    return verify.verify_written_workbooks(tables, out, manifest, unlisted, sheets=sheets)
 
 
 def xlsx_workbook_encoding(spark: SparkSession, base_dir: str) -> DataFrame:

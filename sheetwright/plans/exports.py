@@ -208,16 +208,18 @@ def sheets_to_write(status: DataFrame, sheets_laid: DataFrame, tables: dict[str,
 def export_requests(tables: dict[str, DataFrame], out_dir: str, today=naming.DEFAULT_TODAY,
                     kinds: tuple[str, ...] = ("single", "pack"), include_invalid: bool = False,
                     manifest_path: str | None = None, pack_name: str = naming.DEFAULT_PACK_NAME,
-                    limit: int = cells.MAX_DATA_ROWS, layouts: dict[str, DataFrame] | None = None) -> DataFrame:
+                    limit: int = cells.MAX_DATA_ROWS, layouts: dict[str, DataFrame] | None = None,
+                    plan: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Write one workbook per live valid request of ``kinds``; return the manifest.
 
     The manifest is written as a Parquet table (``manifest_path``, by default
     ``out_dir/_manifest``) and returned read back. ``layouts`` may carry report
-    layouts computed earlier (``report_layouts``).
+    layouts computed earlier (``report_layouts``), and ``plan`` the result of
+    ``plan_statuses`` for the same requests.
     """
     spark = tables["export_requests"].sparkSession
     manifest_path = manifest_path or os.path.join(out_dir, "_manifest")
-    status, sheets_laid = plan_statuses(tables, today, kinds, include_invalid, pack_name, limit, layouts)
+    status, sheets_laid = plan or plan_statuses(tables, today, kinds, include_invalid, pack_name, limit, layouts)
     written = write_workbooks(sheets_to_write(status, sheets_laid, tables), out_dir,
                               os.path.join(manifest_path, "_written"))
     export_manifest(status, written).write.mode("overwrite").parquet(os.path.join(manifest_path, "manifest"))

@@ -89,12 +89,13 @@ def _flag(c: str) -> Column:
 
 def verify_written_workbooks(tables: dict[str, DataFrame], out_dir: str, manifest: DataFrame,
                              unlisted_path: str, today=naming.DEFAULT_TODAY,
-                             pack_name: str = naming.DEFAULT_PACK_NAME) -> DataFrame:
+                             pack_name: str = naming.DEFAULT_PACK_NAME, sheets: DataFrame | None = None) -> DataFrame:
     """One row per ``ok`` manifest row: request_id, file_name, exists, sheets_ok, cells_ok, layout_ok.
 
     ``manifest`` is the export's manifest and ``today``/``pack_name`` must be
     the export's. Files present in ``out_dir`` but missing from the manifest
-    are written to ``unlisted_path``.
+    are written to ``unlisted_path``. ``sheets`` may carry the laid-out sheets
+    that ``plan_statuses`` gave for the export.
     """
     from pyspark import cloudpickle
 
@@ -109,13 +110,15 @@ def verify_written_workbooks(tables: dict[str, DataFrame], out_dir: str, manifes
     files = ok.select("wb", F.concat(F.lit(out_dir.rstrip("/") + "/"), F.col("wb")).alias("path"))
     recs = stage(files.repartition(n_parts, "wb").mapInArrow(read_back, READ_BACK_SCHEMA), "read_back")
 
-    _, sheets_laid = plan_statuses(tables, today, include_invalid=True, pack_name=pack_name)
-    plan = sheets_laid.join(ok, "request_id").select(
+    if sheets is None:
+        _, sheets = plan_statuses(tables, today, include_invalid=True, pack_name=pack_name)
+    plan = sheets.join(ok, "request_id").select(
         "request_id", "wb", F.col("tab_no").cast("int").alias("tab_no"), "report_code", "source_table",
         "sheet_name", "widths", "n_rows", "is_message", "n_cols")
 
     # Sheet names and order.
-    got_sheets = recs.where(F.col("rec") == "sheet")
+    # The few sheet records lie among those of all rows, so they are picked out once.
+    got_sheets = stage(recs.where(F.col("rec") == "sheet").select("wb", "tab_no", "sheet_name", "is_active", "meta"), "read_sheets")
     sheets_ok = _names(plan).alias("w").join(_names(got_sheets).alias("g"), "wb", "left").select(
         "wb", F.coalesce(F.col("w.names") == F.col("g.names"), F.lit(False)).alias("sheets_ok"))
 
@@ -149,7 +152,7 @@ def verify_written_workbooks(tables: dict[str, DataFrame], out_dir: str, manifes
     )
     rows_ok = cmp.groupBy("wb").agg(F.min("cell_ok").alias("cells_ok"), F.min("row_layout_ok").alias("row_layout_ok"))
 
-    opened = recs.groupBy("wb").agg(F.max((F.col("rec") == "sheet").cast("int")).alias("opened"))
+    opened = got_sheets.select("wb", F.lit(1).alias("opened")).distinct()
 
     unlisted = written_files(spark, out_dir).select("wb").join(
         manifest.select(F.col("file_name").alias("wb")), "wb", "left_anti")

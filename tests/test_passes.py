@@ -7,6 +7,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from sheetwright import jobs
+from sheetwright.plans import exports
 from sheetwright.plans.keyed_reports import export_keyed_reports
 from sheetwright.sources.xlsx_reader import read_workbook
 
@@ -44,3 +46,21 @@ def test_a_keyed_export_reads_its_rows_three_times(spark, scratch):
     assert shown(None) == [(None, "only", None), (5, "y", 6)]
     # The last filled cell of the first row, its last column left out, sets a width of 14.
     assert [sheet(k)["widths"] for k in ("a", None, "b")] == [[14, 6, 6], [5, 14, 6], [5, 6, 6]]
+
+
+def test_a_verified_export_lays_out_its_rows_once(spark, data_dir, monkeypatch):
+    load, passed = exports.load_tables, {}
+
+    def load_counted(*where):
+        tables = load(*where)
+        for name in ("case_rows", "sla_summary_rows"):
+            rows, passed[name] = counted(tables[name])
+            tables[name] = rows
+        return tables
+
+    monkeypatch.setattr(exports, "load_tables", load_counted)
+    base = os.path.join(data_dir, "sf0.001")
+    checked = jobs.verify_written_workbooks(spark, base).collect()
+    assert checked and all(r.exists and r.sheets_ok and r.cells_ok and r.layout_ok for r in checked)
+    # Two passes lay out the rows and one writes them; numbering them for the check samples them first.
+    assert {name: n.value / load(spark, base)[name].count() for name, n in passed.items()} == {"case_rows": 5, "sla_summary_rows": 5}
