sync_exports_to_store: lay out the report rows once for all versions

Symptom: Each version of the requests that went to the store had all report rows laid out again, though the rows are the same.
Evidence: 560,261 rows read in 117 stages over the 0.01 GB tables (Spark's event log); two exports made the same layouts, with two passes over the rows each.
Fix: The layouts are worked out before the first export, kept as a table and given to every export.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1323 -> 1161 s, shuffle 7.26 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 7.09 -> 5.49 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 373 -> 235 MB; at 6 GB of input CPU 3118 -> 2091 s, shuffle 42.03 -> 21.10 GB, spill 0.00 -> 0.00 GB, read 30.24 -> 20.37 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 239 -> 302 MB; with hot keys, at 1 GB of input CPU 1301 -> 1042 s, shuffle 7.14 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 7.05 -> 5.45 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 373 -> 211 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetwright.functions import naming
-from sheetwright.plans.exports import export_requests
+from sheetwright.plans.exports import export_requests, report_layouts
 from sheetwright.plans.publishing import new_run
 from sheetwright.session import stage
 
@@ -87,9 +87,11 @@ def sync_exports(tables: dict[str, DataFrame], work: str, store: str, versions:
     open_store(store)
     if not versions:
         raise ValueError("there is nothing to export")
+    # The report rows are the same for all versions, so they are laid out once.
+    layouts = {name: stage(df, f"layout_{name}") for name, df in report_layouts(tables).items()}
     for requests in versions:
         with new_run(work) as folder:
-            export_requests(tables | {"export_requests": requests}, folder, today)
+            export_requests(tables | {"export_requests": requests}, folder, today, layouts=layouts)
         written = requests.sparkSession.read.parquet(os.path.join(folder, "_manifest", "_written"))
         actions = sync_folder(written, folder, store)
     return actions

@@ -49,6 +49,19 @@ def test_a_store_follows_its_exports(spark, data_dir, scratch):
     assert {r.action for r in again} == {"kept"} and len(again) == 3
 
 
+def test_versions_share_the_layouts_of_report_rows(spark, data_dir, scratch, monkeypatch):
+    def again(tables):
+        raise AssertionError("a version laid out all report rows again")
+
+    monkeypatch.setattr(exports, "report_layouts", again)
+    tables = exports.load_tables(spark, os.path.join(data_dir, "sf0.001"))
+    at = dt.datetime(2024, 1, 1)
+    # A pack request made up for the test.
+    pack = spark.createDataFrame([(1, "pack", None, None, None, "A", None, at, at)], SCHEMAS["export_requests"])
+    work, folder = tempfile.mkdtemp(dir=scratch), tempfile.mkdtemp(dir=scratch)
+    assert [r.action for r in store_sync.sync_exports(tables, work, f"file://{folder}", [pack, pack]).collect()] == ["kept"]
+
+
 def test_an_unknown_scheme_is_refused_before_anything_is_written(scratch):
     work = os.path.join(scratch, "never-made")
     with pytest.raises(ValueError):
